@@ -15,7 +15,12 @@ from ghgpanel.sources import responses as R
 from ghgpanel.sources.raw_files import emission_cells
 from ghgpanel.sources.tables import read_table
 
-ITEM_ORDER = ordering("fetched_at", "fetch_id", "pos")
+
+
+def _order():
+    """Arrival order of feed items."""
+    return ordering("fetched_at", "fetch_id", "pos")
+
 
 # Approximation settings: relative standard deviation of the distinct count
 # (typical error about 1%, so values stay within 5%), and the rank accuracy
@@ -31,7 +36,7 @@ def _panel(spark: SparkSession, source_dir: str) -> DataFrame:
 def first_population(indicator_responses: DataFrame) -> DataFrame:
     """Per (country, year), the earliest valid SP.POP.TOTL observation."""
     obs = R.valid_observations(indicator_responses, once=False).filter(F.col("indicator") == "SP.POP.TOTL")
-    return obs.groupBy("country", "year").agg(F.min_by("value", ITEM_ORDER).alias("population"))
+    return obs.groupBy("country", "year").agg(F.min_by("value", _order()).alias("population"))
 
 
 def emissions_per_capita(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -213,8 +218,8 @@ def country_year_slice(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     usable = F.col("value").isNotNull()
     ind = obs.groupBy("country", "year").agg(
-        F.min_by("value", F.when((F.col("indicator") == "SP.POP.TOTL") & usable, ITEM_ORDER)).alias("sp_pop_totl"),
-        F.min_by("value", F.when((F.col("indicator") == "EN.ATM.CO2E.PC") & usable, ITEM_ORDER)).alias("en_atm_co2e_pc"),
+        F.min_by("value", F.when((F.col("indicator") == "SP.POP.TOTL") & usable, _order())).alias("sp_pop_totl"),
+        F.min_by("value", F.when((F.col("indicator") == "EN.ATM.CO2E.PC") & usable, _order())).alias("en_atm_co2e_pc"),
     ).withColumn("total_emissions", F.col("sp_pop_totl") * F.col("en_atm_co2e_pc"))
     em = _panel(spark, source_dir).select("country", "year", "co2", "n2o", "energy_percent")
     return ind.join(em, ["country", "year"], "inner").select(

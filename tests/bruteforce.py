@@ -160,3 +160,42 @@ def emission_entries(folder: str) -> list[dict]:
                             "year": r["year"], "country": rec.get("country"), "value": val,
                             "fetched_at": r["fetched_at"]})
     return out
+
+
+def order_key(o: dict):
+    return (o["fetched_at"], o["fetch_id"], o["pos"])
+
+
+def pick_per_key(obs: list[dict], keys: tuple[str, ...], metric: str, pick: str) -> dict:
+    """{key: {metric value: picked value}} by arrival order."""
+    best = {}
+    for o in obs:
+        if o["value"] is None:
+            continue
+        k = tuple(o[c] for c in keys)
+        slot = best.setdefault(k, {})
+        cur = slot.get(o[metric])
+        better = cur is None or (order_key(o) < cur[0] if pick == "first" else order_key(o) > cur[0])
+        if better:
+            slot[o[metric]] = (order_key(o), o["value"])
+    return {k: {m: v[1] for m, v in slot.items()} for k, slot in best.items()}
+
+
+def sector_emissions(folder: str) -> dict:
+    acc = {}
+    for path, f in raw_files(folder).items():
+        if "/climate_trace/global_emissions_" not in path:
+            continue
+        year = file_year(path)
+        for _, cells in f["lines"]:
+            c = cells.get("country")
+            s = cells.get("sector")
+            key = (c if c not in (None, "") else None, year, s if s not in (None, "") else None)
+            a = acc.setdefault(key, {"total": None, "sources": set()})
+            v = num(cells.get("total"))
+            if v is not None:
+                a["total"] = v if a["total"] is None else a["total"] + v
+            sid = integer(cells.get("source_id"))
+            if sid is not None:
+                a["sources"].add(sid)
+    return {k: (a["total"], len(a["sources"])) for k, a in acc.items()}
