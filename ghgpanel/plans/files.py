@@ -119,7 +119,8 @@ def normalize_headers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each header field of each file, its normal form, and whether another
     field of the same header normalises to the same name."""
     h = header_lines(read_table(spark, source_dir, "raw_lines"))
-    fields = h.select("path", F.posexplode("raw_names").alias("pos", "raw_name")).select(
+    exploded = h.select("path", F.posexplode_outer("raw_names").alias("pos", "raw_name")).filter(F.col("pos").isNotNull())
+    fields = exploded.select(
         "path", (F.col("pos") + 1).cast("int").alias("position"), "raw_name", normalized_name(F.col("raw_name")).alias("name")
     )
     same = Window.partitionBy("path", "name")

@@ -37,10 +37,13 @@ def write_csv_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
     ``header_names`` renames columns for the header (e.g. normalised names
     back to indicator codes). Each partition value is written by one task so
     that it holds one file; a partition is one run and year of a wide panel
-    (one row per country), which keeps that task small.
+    (one row per country), which keeps that task small. The explicit task
+    count keeps the writes parallel: adaptive execution would otherwise
+    merge a small shuffle into a single writing task.
     """
     out = df.withColumnsRenamed(header_names) if header_names else df
-    out = out.repartition(*[F.col(c) for c in partition_by])
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    out = out.repartition(slots, *[F.col(c) for c in partition_by])
     write_partitions(out, path, partition_by, fmt="csv", header="true", escape='"')
 
 

@@ -25,7 +25,7 @@ def raw_lines_from_files(spark: SparkSession, root: str, glob: str = "*.csv") ->
     parent = root.rstrip("/").rsplit("/", 1)[0]
     rel = F.regexp_replace(F.col("full_path"), r"^.*?" + _escape(parent) + "/", "")
     body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
-    return files.select(rel.alias("path"), F.posexplode(F.split(body, r"\r?\n")).alias("pos", "line")).select(
+    return files.select(rel.alias("path"), F.posexplode_outer(F.split(body, r"\r?\n")).alias("pos", "line")).select(
         "path", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
     )
 

@@ -11,10 +11,12 @@ spaces and dots. Each file is therefore read by its own header:
 3. an equi-join on ``path`` attaches the positions to every data line, and a
    column's cell is the field at its position.
 
-The header side has one row per file. Adaptive execution turns the join into
-a broadcast join when that side is small at run time and otherwise keeps a
-shuffle join, splitting a very large file's lines across tasks with its skew
-handling. Positions are computed once per file, never per line.
+The header side has one row per file. It is broadcast when a count shows at
+most :data:`MAX_BROADCAST_FILES` files (a bounded table of small rows);
+beyond that the join is a shuffled hash join built on the header side, and
+adaptive execution splits the lines of a very large file across tasks with
+its skew handling. The data lines are never broadcast. Positions are
+computed once per file, never per line.
 """
 
 from __future__ import annotations
@@ -28,6 +30,23 @@ from ghgpanel.config import EMISSION_FILE_PREFIX, INDICATOR_FILE_PREFIX
 from ghgpanel.functions import csv_fields, feed_of, file_year, normalized_name
 
 
+# Largest number of files whose header table is broadcast (rows of a path
+# and a few small ints: well under 200 MB).
+MAX_BROADCAST_FILES = 500_000
+
+
+def attach_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Inner-join data lines to their file's header row on ``path``.
+
+    The header table is broadcast only after a count proves it small;
+    otherwise both sides are shuffled on ``path`` and the header side is the
+    hash-join build side.
+    """
+    if headers.count() <= MAX_BROADCAST_FILES:
+        return lines.join(F.broadcast(headers), "path", "inner")
+    return lines.join(headers.hint("shuffle_hash"), "path", "inner")
+
+
 def _pos(name: str) -> str:
     return f"_pos_{name}"
 
@@ -70,7 +89,7 @@ def cells(raw_lines: DataFrame, columns: Iterable[str], path_marker: str | None
         *[F.array_position("names", F.lit(c)).cast("int").alias(_pos(c)) for c in columns],
     )
     body = data_lines(lines)
-    joined = body.join(headers, "path", "inner")
+    joined = attach_headers(body, headers)
 
     def cell(c: str) -> Column:
         p = F.col(_pos(c))
@@ -100,4 +119,5 @@ def indicator_cells(raw_lines: DataFrame, columns: Iterable[str]) -> DataFrame:
 def header_names_in_use(raw_lines: DataFrame, path_marker: str | None = None) -> DataFrame:
     """Distinct normalised header names over the files (one row per name)."""
     lines = restrict_to(raw_lines, path_marker)
-    return header_lines(lines).select(F.explode("names").alias("name")).distinct()
+    names = header_lines(lines).select(F.explode_outer("names").alias("name"))
+    return names.filter(F.col("name").isNotNull()).distinct()

@@ -7,6 +7,11 @@ calls: items are exploded first and copies dropped on the compact
 ``(fetch_id, pos)`` rows, and only where a result would count them twice.
 Order-based picks (first, last, newest) are unaffected by identical copies
 and skip that shuffle.
+
+Bodies are exploded with the ``_outer`` generators followed by a filter on
+the generated position: a plain ``explode`` makes the optimizer add a
+``size(...) > 0`` filter on the parsed body, which is pushed down to the scan
+and parses every body an extra time there.
 """
 
 from __future__ import annotations
@@ -67,8 +72,8 @@ def indicator_items(responses: DataFrame, endpoint: str = "indicator", once: boo
         "indicator",
         "year",
         "fetched_at",
-        F.posexplode(F.from_json(element_one(F.col("body")), INDICATOR_ITEMS)).alias("pos", "item"),
-    ).select(
+        F.posexplode_outer(F.from_json(element_one(F.col("body")), INDICATOR_ITEMS)).alias("pos", "item"),
+    ).filter(F.col("pos").isNotNull()).select(
         "fetch_id",
         F.col("pos").cast("int").alias("pos"),
         "run_id",
@@ -108,8 +113,8 @@ def emission_entries(responses: DataFrame, once: bool = True) -> DataFrame:
         "run_id",
         "year",
         "fetched_at",
-        F.posexplode(F.from_json(F.col("body"), EMISSION_RECORDS)).alias("pos", "rec"),
-    )
+        F.posexplode_outer(F.from_json(F.col("body"), EMISSION_RECORDS)).alias("pos", "rec"),
+    ).filter(F.col("pos").isNotNull())
     entries = records.select(
         "fetch_id",
         F.col("pos").cast("int").alias("pos"),
@@ -117,8 +122,8 @@ def emission_entries(responses: DataFrame, once: bool = True) -> DataFrame:
         "year",
         F.col("rec.country").alias("country"),
         "fetched_at",
-        F.explode(F.col("rec.emissions")).alias("gas", "text"),
-    ).select(
+        F.explode_outer(F.col("rec.emissions")).alias("gas", "text"),
+    ).filter(F.col("gas").isNotNull()).select(
         "fetch_id",
         "pos",
         "gas",
@@ -136,7 +141,7 @@ def emission_record_countries(responses: DataFrame) -> DataFrame:
     calls (country not null)."""
     calls = successful_calls(responses, "country/emissions")
     return (
-        calls.select("run_id", "year", F.explode(F.from_json(F.col("body"), EMISSION_RECORDS)).alias("rec"))
+        calls.select("run_id", "year", F.explode_outer(F.from_json(F.col("body"), EMISSION_RECORDS)).alias("rec"))
         .select("run_id", "year", F.col("rec.country").alias("country"))
         .filter(F.col("country").isNotNull())
     )
@@ -150,8 +155,8 @@ def indicator_country_entries(responses: DataFrame) -> DataFrame:
         "fetch_id",
         "run_id",
         "fetched_at",
-        F.posexplode(F.from_json(element_one(F.col("body")), INDICATOR_COUNTRY_ENTRIES)).alias("pos", "e"),
-    ).select("fetch_id", "run_id", "fetched_at", F.col("pos").cast("int").alias("pos"), F.col("e.id").alias("id"), F.col("e.name").alias("name"))
+        F.posexplode_outer(F.from_json(element_one(F.col("body")), INDICATOR_COUNTRY_ENTRIES)).alias("pos", "e"),
+    ).filter(F.col("pos").isNotNull()).select("fetch_id", "run_id", "fetched_at", F.col("pos").cast("int").alias("pos"), F.col("e.id").alias("id"), F.col("e.name").alias("name"))
 
 
 def emission_country_entries(calls: DataFrame) -> DataFrame:
@@ -161,8 +166,8 @@ def emission_country_entries(calls: DataFrame) -> DataFrame:
         "fetch_id",
         "run_id",
         "fetched_at",
-        F.posexplode(F.from_json(F.col("body"), EMISSION_COUNTRY_ENTRIES)).alias("pos", "e"),
-    ).select("fetch_id", "run_id", "fetched_at", F.col("pos").cast("int").alias("pos"), F.col("e.alpha3").alias("alpha3"))
+        F.posexplode_outer(F.from_json(F.col("body"), EMISSION_COUNTRY_ENTRIES)).alias("pos", "e"),
+    ).filter(F.col("pos").isNotNull()).select("fetch_id", "run_id", "fetched_at", F.col("pos").cast("int").alias("pos"), F.col("e.alpha3").alias("alpha3"))
 
 
 def listed_codes(indicator_responses: DataFrame, emission_responses: DataFrame) -> DataFrame:

@@ -18,6 +18,24 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<source_dir>/<name>.parquet``.
 
     The scan is lazy: filters and projections applied later reach the
-    Parquet reader as pushed filters and a pruned read schema.
+    Parquet reader as pushed filters and a pruned read schema. A table whose
+    scan yields fewer splits than the cluster has task slots is spread over
+    them (see :func:`spread`).
     """
-    return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when its scan has
+    fewer partitions than that.
+
+    A small table stored as a single Parquet row group is read by one task,
+    and the CSV splitting and JSON parsing that follow would run in that one
+    task. Large tables already have at least one split per task slot and are
+    returned unchanged, so at scale this adds no shuffle. Filters and column
+    pruning still reach the scan below the repartition.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
