@@ -22,10 +22,12 @@ def _order():
     return ordering("fetched_at", "fetch_id", "pos")
 
 
-# Approximation settings: relative standard deviation of the distinct count
-# (typical error about 1%, so values stay within 5%), and the rank accuracy
-# of the percentiles (rank error at most 1/10000 of the rows).
-DISTINCT_RSD = 0.01
+# Approximation settings. Distinct counts use HyperLogLog sketches with
+# 2^14 buckets: relative standard error about 0.8% for large counts (so 5%
+# is more than six standard errors) and exact coupon lists for small ones;
+# sketches stay small for small groups, unlike a fixed dense register
+# array. Percentiles use a rank accuracy of 1/10000 of the rows.
+HLL_LG_CONFIG_K = 14
 PERCENTILE_ACCURACY = 10000
 
 
@@ -170,15 +172,16 @@ def indicator_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_sources_per_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate distinct emitting sources per country and year
-    (HyperLogLog++ sketches merged across tasks)."""
+    (HyperLogLog sketches built per task and merged after the shuffle)."""
     c = emission_cells(read_table(spark, source_dir, "raw_lines"), ["country", "source_id"])
     rows = c.select(
         text_or_null(F.col("country")).alias("country"),
         F.col("file_year").alias("year"),
         bigint_cell(F.col("source_id")).alias("source_id"),
     )
+    sketch = F.hll_sketch_agg(F.col("source_id"), HLL_LG_CONFIG_K)
     return rows.groupBy("country", "year").agg(
-        F.approx_count_distinct("source_id", DISTINCT_RSD).cast("double").alias("sources")
+        F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias("sources")
     )
 
 
