@@ -69,8 +69,8 @@ def world_share_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     are aggregated separately and joined back, so no task holds a whole
     year."""
     panel = _panel(spark, source_dir).filter(F.col("country").isNotNull() & F.col("total").isNotNull())
-    sums = panel.groupBy("year").agg(F.sum("total").alias("_year_total"))
-    j = panel.join(sums, "year", "inner")
+    sums = panel.groupBy(F.col("year").alias("_year")).agg(F.sum("total").alias("_year_total"))
+    j = panel.join(sums, panel["year"].eqNullSafe(sums["_year"]), "inner")
     return j.select(
         "country", "year", "total",
         (F.try_divide(F.col("total"), F.col("_year_total")) * 100.0).alias("share_percent"),

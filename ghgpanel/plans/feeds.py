@@ -400,11 +400,11 @@ def partial_emission_years(spark: SparkSession, source_dir: str) -> DataFrame:
     per_batch = calls.filter(F.col("batch_no").isNotNull()).groupBy("run_id", "year", "batch_no").agg(
         F.bool_or("ok").alias("ok")
     )
+    zero = F.lit(0).cast("bigint")
     batch_stats = per_batch.groupBy("run_id", "year").agg(
         F.count(F.lit(1)).alias("batches"),
         F.count_if(~F.col("ok")).alias("failed_batches"),
-    )
-    run_years = calls.select("run_id", "year").distinct()
+    ).select("run_id", "year", "batches", "failed_batches", zero.alias("missing_countries"))
     asked = (
         calls.select("run_id", "year", F.explode(F.split(F.col("countries"), ",")).alias("country"))
         .filter(F.col("country") != "")
@@ -415,14 +415,18 @@ def partial_emission_years(spark: SparkSession, source_dir: str) -> DataFrame:
         asked.join(named, ["run_id", "year", "country"], "left_anti")
         .groupBy("run_id", "year")
         .agg(F.count(F.lit(1)).alias("missing_countries"))
+        .select("run_id", "year", zero.alias("batches"), zero.alias("failed_batches"), "missing_countries")
+    )
+    run_years = calls.select("run_id", "year", zero.alias("batches"), zero.alias("failed_batches"), zero.alias("missing_countries"))
+    # Counts are combined by grouping, not joined back, so that a run-year
+    # with a NULL year stays one group like any other.
+    out = (
+        run_years.unionByName(batch_stats)
+        .unionByName(missing)
+        .groupBy("run_id", "year")
+        .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("batches", "failed_batches", "missing_countries")])
     )
-    out = run_years.join(batch_stats, ["run_id", "year"], "left").join(missing, ["run_id", "year"], "left")
-    return out.select(
-        "run_id", "year",
-        F.coalesce(F.col("batches"), F.lit(0)).cast("bigint").alias("batches"),
-        F.coalesce(F.col("failed_batches"), F.lit(0)).cast("bigint").alias("failed_batches"),
-        F.coalesce(F.col("missing_countries"), F.lit(0)).cast("bigint").alias("missing_countries"),
-    ).withColumn("complete", (F.col("failed_batches") == 0) & (F.col("missing_countries") == 0))
+    return out.withColumn("complete", (F.col("failed_batches") == 0) & (F.col("missing_countries") == 0))
 
 
 def indicator_revisions(spark: SparkSession, source_dir: str) -> DataFrame:

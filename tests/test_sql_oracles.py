@@ -1,5 +1,5 @@
 """Each Spark job against the DuckDB SQL that states its result, on the
-sf0.01 landing folder."""
+sf0.01 landing folder and on the folder of odd rows."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from ghgpanel.plans import analytics, feeds, files, panels, publish
 from ghgpanel.plans.oracle import oracle_queries
 from ghgpanel.sources.tables import LANDING_TABLES
 
-from .conftest import SF_MEDIUM
+from .conftest import ODD, SF_MEDIUM
 
 MODULES = (analytics, feeds, files, panels, publish)
 SQL = oracle_queries()
@@ -27,13 +27,13 @@ def job(name):
     raise LookupError(name)
 
 
-@pytest.fixture(scope="module")
-def duck():
+@pytest.fixture(scope="module", params=[SF_MEDIUM, ODD], ids=["sf0.01", "odd"])
+def duck(request):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in LANDING_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(SF_MEDIUM, t + '.parquet')}')")
-    yield con
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(request.param, t + '.parquet')}')")
+    yield con, request.param
     con.close()
 
 
@@ -65,9 +65,10 @@ def same_rows(got, exp):
 
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_job_matches_sql(spark, duck, name):
-    df = job(name)(spark, SF_MEDIUM)
+    con, folder = duck
+    df = job(name)(spark, folder)
     got = as_rows(df.collect())
-    cur = duck.execute(SQL[name])
+    cur = con.execute(SQL[name])
     cols = [d[0] for d in cur.description]
     assert cols == df.columns
     exp = as_rows(cur.fetchall())
