@@ -110,7 +110,7 @@ def failed_calls(responses: DataFrame, endpoint: str | None = None) -> DataFrame
     return (
         df.select(*cols, call_failure_reason(F.col("status"), F.col("body")).alias("reason"))
         .filter(F.col("reason").isNotNull())
-        .dropDuplicates(["fetch_id"])
+        .distinct()
     )
 
 
@@ -252,7 +252,7 @@ def run_country_list_calls(emission_responses: DataFrame) -> DataFrame:
     chosen = ok.groupBy("run_id").agg(F.min(F.struct("fetched_at", "fetch_id")).alias("m")).select(
         "run_id", F.col("m.fetch_id").alias("fetch_id")
     )
-    return ok.join(chosen, ["run_id", "fetch_id"], "left_semi").dropDuplicates(["fetch_id"])
+    return ok.join(chosen, ["run_id", "fetch_id"], "left_semi").distinct()
 
 
 def emission_countries(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -336,7 +336,7 @@ def failed_responses(spark: SparkSession, source_dir: str) -> DataFrame:
         calls.select("feed", "fetch_id", "run_id", "endpoint", "status", "error",
                      call_failure_reason(F.col("status"), F.col("body")).alias("reason"))
         .filter(F.col("reason").isNotNull())
-        .dropDuplicates(["feed", "fetch_id"])
+        .distinct()
     )
 
 

@@ -3,8 +3,9 @@
 Each landed call is a row with request columns, the HTTP outcome and the raw
 JSON ``body``. A call may be stored more than once (same ``fetch_id``, same
 content). Bodies are large, so copies are never removed by shuffling whole
-calls: items are exploded first and copies dropped on the compact
-``(fetch_id, pos)`` rows, and only where a result would count them twice.
+calls: items are exploded first and copies dropped on the compact item rows
+(``distinct``, a hash aggregation that combines map-side; copies are
+identical rows), and only where a result would count them twice.
 Order-based picks (first, last, newest) are unaffected by identical copies
 and skip that shuffle.
 
@@ -84,7 +85,7 @@ def indicator_items(responses: DataFrame, endpoint: str = "indicator", once: boo
         numeric_cell(F.col("item.value")).alias("value"),
         "fetched_at",
     )
-    return items.dropDuplicates(["fetch_id", "pos"]) if once else items
+    return items.distinct() if once else items
 
 
 def valid(items: DataFrame) -> DataFrame:
@@ -134,7 +135,7 @@ def emission_entries(responses: DataFrame, once: bool = True) -> DataFrame:
         numeric_cell(F.col("text")).alias("value"),
         "fetched_at",
     )
-    return entries.dropDuplicates(["fetch_id", "pos", "gas"]) if once else entries
+    return entries.distinct() if once else entries
 
 
 def emission_record_countries(responses: DataFrame) -> DataFrame:
