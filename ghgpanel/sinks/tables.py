@@ -4,11 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ghgpanel.config import checkpoint_root
-from ghgpanel.sinks.files import path_exists
+from ghgpanel.sinks.files import path_exists, write_partitions
+
+
+# Default number of hash buckets of a keyed table.
+KEY_BUCKETS = 16
+
+BUCKET = "_bucket"
+
+
+def key_bucket(keys: Sequence[str], buckets: int) -> Column:
+    """Hash bucket of a row's key (stable across runs and engines' hosts)."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
 def upsert_keyed(
@@ -18,6 +29,7 @@ def upsert_keyed(
     keys: Sequence[str],
     order: Sequence[str] | None = None,
     scratch: str | None = None,
+    buckets: int = KEY_BUCKETS,
 ) -> None:
     """Merge ``updates`` into the Parquet table at ``path`` keyed by ``keys``.
 
@@ -26,26 +38,38 @@ def upsert_keyed(
     order wins, so applying updates in any order, or twice, gives the same
     table. ``updates`` must hold at most one row per key.
 
-    The merged table is checkpointed to the cluster's checkpoint folder
-    before it replaces the stored one, because a job may not overwrite the
-    files it is reading.
+    The table is partitioned by a hash bucket of the key. A merge reads and
+    rewrites only the buckets its updates touch (dynamic partition
+    overwrite), so small, frequent merges stay cheap however large the
+    table grows. The merged buckets are checkpointed to the cluster's
+    checkpoint folder first, because a job may not overwrite the files it
+    is reading.
     """
     keys = list(keys)
+    cols = updates.columns
+    staged = updates.withColumn(BUCKET, key_bucket(keys, buckets))
     if not path_exists(spark, path):
-        updates.write.mode("overwrite").parquet(path)
+        write_partitions(staged, path, (BUCKET,))
         return
-    current = spark.read.parquet(path)
-    cols = updates.columns
+    # At most ``buckets`` small integers.
+    touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
+    if not touched:
+        return
+    current = spark.read.parquet(path).filter(F.col(BUCKET).isin(touched)).select(*cols, BUCKET)
     if order is None:
-        kept = current.join(updates.select(*keys), keys, "left_anti").select(*cols)
-        merged = kept.unionByName(updates)
+        kept = current.join(staged.select(*keys), keys, "left_anti")
+        merged = kept.unionByName(staged)
     else:
-        both = current.select(*cols).unionByName(updates)
+        both = current.unionByName(staged)
         rank = F.struct(*[F.col(c) for c in order])
         rest = [c for c in cols if c not in keys]
-        merged = both.groupBy(*keys).agg(F.max_by(F.struct(*rest), rank).alias("_row")).select(*keys, "_row.*")
+        merged = (
+            both.groupBy(*keys, BUCKET)
+            .agg(F.max_by(F.struct(*rest), rank).alias("_row"))
+            .select(*keys, "_row.*", BUCKET)
+        )
     checkpoint_root(spark, scratch or f"{path.rstrip('/')}_checkpoints")
-    merged.checkpoint(eager=True).write.mode("overwrite").parquet(path)
+    write_partitions(merged.select(*cols, BUCKET).checkpoint(eager=True), path, (BUCKET,))
 
 
 def ensure_database(spark: SparkSession, database: str) -> None:

@@ -130,3 +130,31 @@ def test_extract_lands_csv_per_run_and_year(spark):
     assert "SP.POP.TOTL" in header
     rows = df.count()
     assert feeds.extract_indicators(spark, SF_SMALL).count() == rows
+
+
+def test_upsert_rewrites_only_touched_buckets(spark, scratch):
+    from ghgpanel.sinks.tables import BUCKET
+
+    path = f"{scratch}/keyed"
+    base = spark.range(200).select(F.col("id").cast("string").alias("k"), F.col("id").cast("double").alias("v"))
+    upsert_keyed(spark, base, path, ["k"], buckets=8)
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def files():
+        out = {}
+        for d in fs.listStatus(root):
+            if d.isDirectory():
+                out[d.getPath().getName()] = sorted(f.getPath().getName() for f in fs.listStatus(d.getPath()))
+        return out
+
+    before = files()
+    one = spark.createDataFrame([("7", 70.0)], "k string, v double")
+    upsert_keyed(spark, one, path, ["k"], buckets=8)
+    after = files()
+    bucket = spark.read.parquet(path).filter("k = '7'").first()[BUCKET]
+    changed = [b for b in before if before[b] != after.get(b)]
+    assert changed == [f"{BUCKET}={bucket}"]
+    table = spark.read.parquet(path)
+    assert table.count() == 200 and table.filter("k = '7'").first()["v"] == 70.0
