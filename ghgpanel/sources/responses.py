@@ -39,7 +39,7 @@ EMISSION_COUNTRY_ENTRIES = "array<struct<alpha3:string,name:string,continent:str
 def succeeded(df: DataFrame) -> Column:
     """Status 200 and a body that is a JSON array; false (never NULL) for a
     call without a status."""
-    return F.coalesce(F.col("status") == 200, F.lit(False)) & is_json_array(F.col("body"))
+    return F.col("status").eqNullSafe(F.lit(200)) & is_json_array(F.col("body"))
 
 
 def with_failure_reason(df: DataFrame) -> DataFrame:
