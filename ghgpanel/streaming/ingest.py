@@ -23,7 +23,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ghgpanel.config import EMISSION_MEASURES, EMISSION_PANEL_COLUMNS, EMISSIONS_FEED, INDICATORS_FEED, output_root
+from ghgpanel.config import (
+    EMISSION_FILE_PREFIX,
+    EMISSION_MEASURES,
+    EMISSION_PANEL_COLUMNS,
+    EMISSIONS_FEED,
+    INDICATORS_FEED,
+    checkpoint_root,
+    output_root,
+)
 from ghgpanel.operators.reshape import energy_percent
 from ghgpanel.plans.feeds import ITEM_ORDER, latest_indicator_rows
 from ghgpanel.plans.panels import emission_panel
@@ -75,6 +83,11 @@ def _run(writer) -> None:
     query.awaitTermination()
 
 
+def _checkpoints(spark: SparkSession, source_dir: str) -> None:
+    """Make sure RDD checkpoints have a shared folder to go to."""
+    checkpoint_root(spark, f"{output_root(spark, source_dir)}/_checkpoints/rdd")
+
+
 # ------------------------------------------------------------ observations
 
 def stream_indicator_observations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -94,28 +107,46 @@ def stream_indicator_observations(spark: SparkSession, source_dir: str) -> DataF
 def stream_emission_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """The per-country, per-year emission panel, ingested file by file.
 
-    Every micro-batch stores the header lines it saw, reads its data lines
-    by their file's header (from this batch or an earlier one) and writes
-    the partial sums of the keys its files touch to its own ``batch_id``
-    partition. The panel is the sum of the partials.
+    Every micro-batch ``n``
+
+    - stores the header lines it saw (partition ``batch_id=n``);
+    - reads its data lines, plus the lines still waiting from batch
+      ``n - 1``, by their file's header from this or any earlier batch;
+    - writes the partial sums of the keys those lines touch to partition
+      ``batch_id=n`` of the partials, and the lines whose header has not
+      arrived yet to partition ``batch_id=n`` of the waiting lines.
+
+    A replayed batch reads the same inputs and overwrites its own
+    partitions, so nothing is counted twice. The panel is the sum of the
+    partials.
     """
     sink, ckpt = stream_paths(spark, source_dir, "stream_emission_files")
-    headers_path, partials_path = f"{sink}/headers", f"{sink}/partials"
-    lines = stream_table(spark, source_dir, "raw_lines")
+    _checkpoints(spark, source_dir)
+    headers_path, partials_path, waiting_path = f"{sink}/headers", f"{sink}/partials", f"{sink}/waiting"
+    lines = stream_table(spark, source_dir, "raw_lines").filter(F.col("path").contains(EMISSION_FILE_PREFIX))
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        batch_headers = batch.filter(F.col("line_no") == 1)
-        write_partitions(batch_headers.withColumn("batch_id", F.lit(batch_id)), headers_path, ["batch_id"])
+        session = batch.sparkSession
+        write_partitions(batch.filter(F.col("line_no") == 1).withColumn("batch_id", F.lit(batch_id)), headers_path, ["batch_id"])
         data = batch.filter(F.col("line_no") > 1)
-        stored = batch.sparkSession.read.parquet(headers_path).drop("batch_id")
+        previous = f"{waiting_path}/batch_id={batch_id - 1}"
+        if batch_id > 0 and path_exists(session, previous):
+            data = data.unionByName(session.read.schema(batch.schema).parquet(previous).select(*batch.columns))
+        data = data.checkpoint(eager=True)
+        stored = session.read.schema(batch.schema).parquet(headers_path).select(*batch.columns)
         known = stored.join(data.select("path").distinct(), "path", "left_semi").dropDuplicates(["path"])
-        partial = emission_panel(data.unionByName(known)).drop("energy_percent")
+        matched = data.join(known.select("path"), "path", "left_semi")
+        waiting = data.join(known.select("path"), "path", "left_anti")
+        partial = emission_panel(matched.unionByName(known)).drop("energy_percent")
         write_partitions(partial.withColumn("batch_id", F.lit(batch_id)), partials_path, ["batch_id"])
+        write_partitions(waiting.withColumn("batch_id", F.lit(batch_id)), waiting_path, ["batch_id"])
 
     _run(lines.writeStream.foreachBatch(ingest).option("checkpointLocation", ckpt))
+    partial_schema = "country string, year int, " + ", ".join(f"{m} double" for m in EMISSION_MEASURES) + ", batch_id int"
     if not path_exists(spark, partials_path):
-        return spark.createDataFrame([], ", ".join(f"{c} {'string' if c == 'country' else 'int' if c == 'year' else 'double'}" for c in EMISSION_PANEL_COLUMNS))
-    partials = spark.read.parquet(partials_path)
+        partials = spark.createDataFrame([], partial_schema)
+    else:
+        partials = spark.read.schema(partial_schema).parquet(partials_path)
     panel = partials.groupBy("country", F.col("year").cast("int").alias("year")).agg(
         *[F.sum(m).alias(m) for m in EMISSION_MEASURES]
     )

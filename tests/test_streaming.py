@@ -48,3 +48,24 @@ def test_stream_response_status_counts(spark):
     totals = {r["feed"]: r[1] for r in calls}
     per_feed = {r["feed"]: r[1] for r in got.groupBy("feed").sum("calls").collect()}
     assert per_feed == totals
+
+
+def test_stream_emission_files_header_after_data(spark, tmp_path):
+    """Lines of one file split over two landings, data first: the waiting
+    lines are read once the header lands (file contents made up for the
+    test)."""
+    from ghgpanel.streaming.ingest import stream_emission_files
+
+    landing = tmp_path / "landing"
+    table = landing / "raw_lines.parquet"
+    path = "raw/b1/climate_trace/global_emissions_2020.csv"
+    schema = "path string, line_no int, line string"
+    spark.createDataFrame([(path, 2, "AAA,1,10,5"), (path, 3, "BBB,2,20,5")], schema).coalesce(1).write.mode("append").parquet(str(table))
+    first = rows(stream_emission_files(spark, str(landing)))
+    assert first == []
+    spark.createDataFrame([(path, 1, "country,co2,total,energy")], schema).coalesce(1).write.mode("append").parquet(str(table))
+    got = {r[0]: r for r in rows(stream_emission_files(spark, str(landing)))}
+    assert got["AAA"][2] == 1.0 and got["AAA"][7] == 10.0 and got["AAA"][9] == 50.0
+    assert got["BBB"][2] == 2.0
+    again = {r[0]: r for r in rows(stream_emission_files(spark, str(landing)))}
+    assert again == got
