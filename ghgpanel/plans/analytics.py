@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ghgpanel.config import CORE_INDICATORS, EMISSION_MEASURES
+from ghgpanel.config import CORE_INDICATORS
 from ghgpanel.functions import bigint_cell, numeric_cell, ordering, text_or_null
 from ghgpanel.operators.combine import add_region
 from ghgpanel.plans.feeds import latest_emission_rows
@@ -241,21 +241,3 @@ def unmatched_keys(spark: SparkSession, source_dir: str) -> DataFrame:
         "country", "year", F.when(F.col("i"), F.lit("indicators_only")).otherwise(F.lit("emissions_only")).alias("side")
     )
 
-
-__all__ = [
-    "EMISSION_MEASURES",
-    "emissions_per_capita",
-    "top_emitters_by_year",
-    "world_share_by_year",
-    "yoy_emission_change",
-    "region_emissions",
-    "sector_emissions",
-    "energy_share_anomalies",
-    "country_year_coverage",
-    "indicator_completeness",
-    "approx_sources_per_country",
-    "emission_quantiles",
-    "feed_reconciliation",
-    "country_year_slice",
-    "unmatched_keys",
-]

@@ -10,6 +10,8 @@ scan.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,19 +25,13 @@ def raw_lines_from_files(spark: SparkSession, root: str, glob: str = "*.csv") ->
         .select(F.col("_metadata.file_path").alias("full_path"), F.col("value"))
     )
     parent = root.rstrip("/").rsplit("/", 1)[0]
-    rel = F.regexp_replace(F.col("full_path"), r"^.*?" + _escape(parent) + "/", "")
+    rel = F.regexp_replace(F.col("full_path"), r"^.*?" + re.escape(parent) + "/", "")
     body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
     return files.select(rel.alias("path"), F.posexplode_outer(F.split(body, r"\r?\n")).alias("pos", "line")).select(
         "path", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
     )
 
 
-def _escape(text: str) -> str:
-    import re
-
-    return re.escape(text)
-
-
 def read_processed(spark: SparkSession, prefix: str, file_name: str = "data.parquet") -> DataFrame:
     """Every Parquet file named exactly ``file_name`` under ``prefix``."""
     return spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", file_name).parquet(prefix)
