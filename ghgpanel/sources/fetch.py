@@ -17,6 +17,7 @@ import datetime as dt
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 Transport = Callable[[str, str], tuple[int, str]]
@@ -62,3 +63,51 @@ def fetch_responses(requests: DataFrame, transport: Transport, partitions: int |
 
     source = requests.repartition(partitions) if partitions else requests
     return source.mapInPandas(call, schema)
+
+
+def land_indicator_calls(requests: DataFrame, transport: Transport, run_id: int, partitions: int | None = None) -> DataFrame:
+    """Fetch planned indicator requests (``indicator, year, path, query``)
+    and shape the answers like the landed indicator calls table
+    (``fetch_id, run_id, endpoint, indicator, year, page, per_page, status,
+    error, fetched_at, body``). ``fetch_id`` is a hash of the run and the
+    request, so a rerun of the same run lands the same ids."""
+    fetched = fetch_responses(requests, transport, partitions)
+    return fetched.select(
+        F.xxhash64(F.lit(int(run_id)), F.col("path"), F.col("query")).alias("fetch_id"),
+        F.lit(int(run_id)).cast("bigint").alias("run_id"),
+        F.lit("indicator").alias("endpoint"),
+        "indicator",
+        F.col("year").cast("int").alias("year"),
+        F.coalesce(F.regexp_extract("query", r"(?:^|&)page=([0-9]+)", 1).try_cast("int"), F.lit(1)).alias("page"),
+        F.regexp_extract("query", r"(?:^|&)per_page=([0-9]+)", 1).try_cast("int").alias("per_page"),
+        "status",
+        "error",
+        "fetched_at",
+        "body",
+    )
+
+
+def land_emission_calls(requests: DataFrame, transport: Transport, run_id: int, partitions: int | None = None) -> DataFrame:
+    """Fetch planned emissions requests (``year, batch_no, countries,
+    since_year, to_year``) and shape the answers like the landed emissions
+    calls table."""
+    planned = requests.select(
+        "*",
+        F.lit("country/emissions").alias("path"),
+        F.format_string("since=%d&to=%d&countries=%s", "since_year", "to_year", "countries").alias("query"),
+    )
+    fetched = fetch_responses(planned, transport, partitions)
+    return fetched.select(
+        F.xxhash64(F.lit(int(run_id)), F.col("path"), F.col("query")).alias("fetch_id"),
+        F.lit(int(run_id)).cast("bigint").alias("run_id"),
+        F.col("path").alias("endpoint"),
+        F.col("year").cast("int").alias("year"),
+        F.col("since_year").cast("int").alias("since_year"),
+        F.col("to_year").cast("int").alias("to_year"),
+        F.col("batch_no").cast("int").alias("batch_no"),
+        "countries",
+        "status",
+        "error",
+        "fetched_at",
+        "body",
+    )
