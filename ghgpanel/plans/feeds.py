@@ -122,9 +122,24 @@ EMISSION_CSV_SCHEMA = T.StructType(
 )
 
 
-def _land_panel(spark: SparkSession, panel: DataFrame, rejects: DataFrame, root: str, columns: list[str], headers: dict[str, str], schema: T.StructType) -> DataFrame:
+def _land_panel(
+    spark: SparkSession,
+    panel: DataFrame,
+    rejects: DataFrame,
+    root: str,
+    columns: list[str],
+    headers: dict[str, str],
+    schema: T.StructType,
+    on_error: str = "skip",
+) -> DataFrame:
     """Write one raw CSV per run and year and the rejected calls apart, then
-    return the landed panel read back."""
+    return the landed panel read back. With ``on_error='raise'`` any failed
+    call aborts the extraction before anything is written."""
+    if on_error not in ("skip", "raise"):
+        raise ValueError(f"on_error must be 'skip' or 'raise', not {on_error!r}")
+    if on_error == "raise" and not rejects.isEmpty():
+        sample = [r["fetch_id"] for r in rejects.select("fetch_id").limit(5).collect()]
+        raise RuntimeError(f"failed calls, e.g. fetch_id {sample}; extraction aborted")
     write_csv_partitions(panel.select("run_id", "year", *columns), f"{root}/raw", ["run_id", "year"], headers)
     write_partitions(rejects, f"{root}/rejects", ["run_id"])
     landed = spark.read.option("header", "true").option("escape", '"').schema(schema).csv(f"{root}/raw")
@@ -136,20 +151,21 @@ def _land_panel(spark: SparkSession, panel: DataFrame, rejects: DataFrame, root:
     )
 
 
-def _extract_indicators(spark: SparkSession, source_dir: str, pick: str, name: str) -> DataFrame:
+def _extract_indicators(spark: SparkSession, source_dir: str, pick: str, name: str, on_error: str = "skip") -> DataFrame:
     responses = read_table(spark, source_dir, "indicator_responses")
     panel = indicator_panel_per_run(responses, pick)
     rejects = failed_calls(responses, "indicator")
     columns = ["country", *CORE_COLUMNS]
     headers = dict(zip(CORE_COLUMNS, CORE_INDICATORS))
-    return _land_panel(spark, panel, rejects, _out(spark, source_dir, name), columns, headers, INDICATOR_CSV_SCHEMA)
+    return _land_panel(spark, panel, rejects, _out(spark, source_dir, name), columns, headers, INDICATOR_CSV_SCHEMA, on_error)
 
 
-def extract_indicators(spark: SparkSession, source_dir: str) -> DataFrame:
+def extract_indicators(spark: SparkSession, source_dir: str, on_error: str = "skip") -> DataFrame:
     """Landed indicator calls to one raw wide row per run, country and year,
     first valid value per core code; writes one CSV per run and year with
-    the codes as header and sets failed calls aside."""
-    return _extract_indicators(spark, source_dir, "first", "extract_indicators")
+    the codes as header and sets failed calls aside (or, with
+    ``on_error='raise'``, aborts on the first failed call)."""
+    return _extract_indicators(spark, source_dir, "first", "extract_indicators", on_error)
 
 
 def extract_indicators_last(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -157,18 +173,19 @@ def extract_indicators_last(spark: SparkSession, source_dir: str) -> DataFrame:
     return _extract_indicators(spark, source_dir, "last", "extract_indicators_last")
 
 
-def _extract_emissions(spark: SparkSession, source_dir: str, pick: str, name: str) -> DataFrame:
+def _extract_emissions(spark: SparkSession, source_dir: str, pick: str, name: str, on_error: str = "skip") -> DataFrame:
     responses = read_table(spark, source_dir, "emission_responses")
     panel = emission_panel_per_run(responses, pick)
     rejects = failed_calls(responses, "country/emissions")
     columns = ["country", *FEED_GASES]
-    return _land_panel(spark, panel, rejects, _out(spark, source_dir, name), columns, {}, EMISSION_CSV_SCHEMA)
+    return _land_panel(spark, panel, rejects, _out(spark, source_dir, name), columns, {}, EMISSION_CSV_SCHEMA, on_error)
 
 
-def extract_emissions(spark: SparkSession, source_dir: str) -> DataFrame:
+def extract_emissions(spark: SparkSession, source_dir: str, on_error: str = "skip") -> DataFrame:
     """Landed emissions calls to one raw wide row per run, country and year,
-    first usable value per gas; writes one CSV per run and year."""
-    return _extract_emissions(spark, source_dir, "first", "extract_emissions")
+    first usable value per gas; writes one CSV per run and year and sets
+    failed calls aside (or aborts on one with ``on_error='raise'``)."""
+    return _extract_emissions(spark, source_dir, "first", "extract_emissions", on_error)
 
 
 def extract_emissions_mean(spark: SparkSession, source_dir: str) -> DataFrame:

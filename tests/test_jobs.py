@@ -158,3 +158,8 @@ def test_upsert_rewrites_only_touched_buckets(spark, scratch):
     assert changed == [f"{BUCKET}={bucket}"]
     table = spark.read.parquet(path)
     assert table.count() == 200 and table.filter("k = '7'").first()["v"] == 70.0
+
+
+def test_extraction_can_abort_on_failed_calls(spark):
+    with pytest.raises(RuntimeError, match="failed calls"):
+        feeds.extract_emissions(spark, SF_SMALL, on_error="raise")
