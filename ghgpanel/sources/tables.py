@@ -35,7 +35,10 @@ def spread(df: DataFrame) -> DataFrame:
     returned unchanged, so at scale this adds no shuffle. Filters and column
     pruning still reach the scan below the repartition.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the underlying RDDs keep the scan as is.
+        return df
+    return df.repartition(slots) if splits < slots else df
