@@ -123,6 +123,25 @@ def sector_emissions(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def sector_share_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each sector's share of its country-year total emissions, from the
+    source-level rows of the emission files.
+
+    Sectors are summed first (combining map-side); the country-year total is
+    then a window sum over that small aggregate, whose partitions hold one
+    row per sector. NULL country and NULL sector are groups of their own;
+    ``share_percent`` is NULL when the country-year total is NULL or 0.
+    """
+    rows = sector_rows(read_table(spark, source_dir, "raw_lines"))
+    sectors = rows.groupBy("country", "year", "sector").agg(F.sum("total").alias("total"))
+    per_key = Window.partitionBy("country", "year")
+    with_total = sectors.withColumn("country_total", F.sum("total").over(per_key))
+    return with_total.select(
+        "country", "year", "sector", "total", "country_total",
+        (F.try_divide(F.col("total"), F.col("country_total")) * 100.0).alias("share_percent"),
+    )
+
+
 def energy_share_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Country-years whose energy share is below 0 or above 100 percent."""
     panel = _panel(spark, source_dir)
