@@ -54,6 +54,22 @@ def emissions_per_capita(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def emissions_per_person_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Year-over-year change of each country's total emissions per person
+    (emission panel over the first reported population), for years whose
+    previous year also has a per-person value for that country."""
+    per_person = emissions_per_capita(spark, source_dir).select(
+        "country", "year", F.col("total_per_capita").alias("per_person")
+    )
+    prev = per_person.select("country", (F.col("year") + 1).alias("year"), F.col("per_person").alias("prev_per_person"))
+    j = per_person.join(prev, ["country", "year"], "inner")
+    change = F.col("per_person") - F.col("prev_per_person")
+    return j.select(
+        "country", "year", "per_person", "prev_per_person", change.alias("change"),
+        (F.try_divide(change, F.col("prev_per_person")) * 100.0).alias("change_percent"),
+    )
+
+
 def top_emitters_by_year(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` countries with the largest total emissions in each year
     (ties by country code). The rank filter lets Spark keep only the top
