@@ -132,6 +132,38 @@ def _years_with_data(raw_lines: DataFrame, marker: str) -> DataFrame:
     return lines.select(file_year(F.col("path")).alias("year")).filter(F.col("year").isNotNull()).distinct()
 
 
+def refresh_plan_of(raw_lines: DataFrame, raw_objects: DataFrame, years: DataFrame) -> DataFrame:
+    """Per requested year (``years.year``): which feeds have raw files, which
+    processed panels a refresh rewrites (files with data lines), whether it
+    combines the year, and ``stale_*`` for feeds whose files exist but hold
+    no data lines, so that a stored year would be left as it was."""
+    coverage = source_coverage_of(raw_objects, years)
+    data_ind = _years_with_data(raw_lines, INDICATOR_FILE_PREFIX).select("year", F.lit(True).alias("ind_data"))
+    data_em = _years_with_data(raw_lines, EMISSION_FILE_PREFIX).select("year", F.lit(True).alias("em_data"))
+    return (
+        coverage.join(data_ind, "year", "left")
+        .join(data_em, "year", "left")
+        .select(
+            "year", "has_indicators", "has_emissions", "coverage",
+            (F.col("has_indicators") & F.col("ind_data").isNotNull()).alias("processed_indicators"),
+            (F.col("has_emissions") & F.col("em_data").isNotNull()).alias("processed_emissions"),
+        )
+        .withColumn("combined", F.col("processed_indicators") & F.col("processed_emissions"))
+        .withColumn("stale_indicators", F.col("has_indicators") & ~F.col("processed_indicators"))
+        .withColumn("stale_emissions", F.col("has_emissions") & ~F.col("processed_emissions"))
+    )
+
+
+def refresh_plan(spark: SparkSession, source_dir: str, years: tuple[int, int] | list[int] = REQUESTED_YEARS) -> DataFrame:
+    """What a refresh of the requested years would do, per year: feeds
+    present, panels rewritten, year combined, stored years left stale."""
+    return refresh_plan_of(
+        read_table(spark, source_dir, "raw_lines"),
+        read_table(spark, source_dir, "raw_objects"),
+        requested_years(spark, years),
+    )
+
+
 def refresh(
     spark: SparkSession,
     source_dir: str,
@@ -149,21 +181,7 @@ def refresh(
     (their stored year, if any, is left as it was and is therefore stale).
     """
     raw = read_table(spark, source_dir, "raw_lines")
-    coverage = source_coverage_of(read_table(spark, source_dir, "raw_objects"), requested_years(spark, years))
-    data_ind = _years_with_data(raw, INDICATOR_FILE_PREFIX).select("year", F.lit(True).alias("ind_data"))
-    data_em = _years_with_data(raw, EMISSION_FILE_PREFIX).select("year", F.lit(True).alias("em_data"))
-    plan = (
-        coverage.join(data_ind, "year", "left")
-        .join(data_em, "year", "left")
-        .select(
-            "year", "has_indicators", "has_emissions", "coverage",
-            (F.col("has_indicators") & F.col("ind_data").isNotNull()).alias("processed_indicators"),
-            (F.col("has_emissions") & F.col("em_data").isNotNull()).alias("processed_emissions"),
-        )
-        .withColumn("combined", F.col("processed_indicators") & F.col("processed_emissions"))
-        .withColumn("stale_indicators", F.col("has_indicators") & ~F.col("processed_indicators"))
-        .withColumn("stale_emissions", F.col("has_emissions") & ~F.col("processed_emissions"))
-    )
+    plan = refresh_plan_of(raw, read_table(spark, source_dir, "raw_objects"), requested_years(spark, years))
     # One row per requested year: a small report, safe to bring to the driver.
     rows = plan.collect()
     ind_years = [r["year"] for r in rows if r["processed_indicators"]]
