@@ -50,3 +50,41 @@ def test_processed_files_by_exact_name(spark, scratch):
         fs.rename(part, jvm.org.apache.hadoop.fs.Path(f"{scratch}/prefix/{year}/data.parquet"))
     got = read_processed(spark, f"{scratch}/prefix")
     assert got.count() == panel.filter("year in (2019, 2020)").count()
+
+
+batch = st.lists(
+    st.tuples(st.sampled_from("abcde"), st.integers(0, 5), st.integers(0, 3), st.floats(-1e6, 1e6, allow_nan=False)),
+    min_size=1, max_size=6,
+)
+
+
+@settings(max_examples=3, deadline=None)
+@given(batches=st.lists(batch, min_size=1, max_size=3), order=st.randoms(use_true_random=False))
+def test_keyed_upserts_commute(spark, tmp_path_factory, batches, order):
+    from ghgpanel.sinks.tables import upsert_keyed
+
+    def newest(rows):
+        best = {}
+        for k, t, p, v in rows:
+            if k not in best or (t, p) > best[k][:2]:
+                best[k] = (t, p, v)
+        return best
+
+    frames = []
+    for rows in batches:
+        latest = newest(rows)
+        frames.append(spark.createDataFrame([(k, t, p, v) for k, (t, p, v) in latest.items()], "k string, t int, p int, v double"))
+    expected = newest([r for rows in batches for r in rows])
+    results = []
+    for attempt in range(2):
+        path = str(tmp_path_factory.mktemp("keyed") / "table")
+        sequence = list(frames)
+        order.shuffle(sequence)
+        for f in sequence:
+            upsert_keyed(spark, f, path, ["k"], order=("t", "p"), buckets=4)
+        results.append({r["k"]: (r["t"], r["p"], r["v"]) for r in spark.read.parquet(path).collect()})
+    by_key = {k: v for k, v in expected.items()}
+    for got in results:
+        assert set(got) == set(by_key)
+        for k, (t, p, v) in by_key.items():
+            assert got[k][:2] == (t, p)
