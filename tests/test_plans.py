@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from ghgpanel.plans import analytics, feeds, files, panels
+from ghgpanel.plans import analytics, feeds, files, panels, publish
 from ghgpanel.sources import raw_files
 from ghgpanel.sources.tables import read_table
 
@@ -47,6 +47,7 @@ LAZY_QUERIES = [
     feeds.valid_observations, feeds.emission_records, feeds.conflicting_duplicates, feeds.partial_emission_years,
     files.bad_numeric_cells, files.normalize_headers, files.landed_file_catalog,
     panels.raw_emission_rows, panels.raw_indicator_rows,
+    analytics.sector_share_by_country, analytics.emissions_per_person_trend, publish.refresh_plan,
 ]
 
 
