@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ghgpanel.llm import byte_bpe, licences, line_runs, near_duplicates, packing, repeats, token_table
-from ghgpanel.llm.storage import new_folder
+from ghgpanel.llm import byte_bpe, fingerprints, hash_search, licences, line_runs, near_duplicates, packing, quality, repeats, token_table
+from ghgpanel.llm.storage import new_folder, stored
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,3 +73,35 @@ def documents_without_line_runs(spark: SparkSession, folder: str) -> DataFrame:
 def licence_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Licence phrases and statements in the documents."""
     return licences.scan_licences(_table(spark, folder, "documents"))
+
+
+def fingerprint_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint each document and a version whose last half comes from the
+    next document, and say how alike it is to that version and to the next."""
+    rows = fingerprints.with_next(_table(spark, folder, "documents"))
+    rows = rows.withColumn("edited", fingerprints.edited(F.col("text"), F.col("next_text")))
+    rows = fingerprints.add_fingerprints(rows, {"fingerprint": "text", "edited_fingerprint": "edited", "next_fingerprint": "next_text"})
+    return rows.select(
+        "doc_id",
+        F.char_length("text").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        "fingerprint",
+        "edited_fingerprint",
+        fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        fingerprints.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
+    )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the documents' quality with rules learned from two thirds of the
+    labelled ones; ``held_out`` marks the rest."""
+    statistics = stored(quality.with_statistics(_table(spark, folder, "documents").select("doc_id", "text")).drop("text"), "statistics")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labelled = statistics.where(~held_out).join(_table(spark, folder, "labels").select("doc_id", "quality"), "doc_id")
+    scored = statistics.select("doc_id", held_out.alias("held_out"), quality.fit(labelled).score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one, among all others."""
+    return hash_search.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)

@@ -29,13 +29,14 @@ WINDOW = 20
 ANCHOR_WORDS = 6
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR_WORDS) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR_WORDS, respace: bool = True) -> DataFrame:
     """Remove each word that lies in a run of ``window`` words which also
     starts earlier: in a document of smaller ``doc_id``, or earlier in the same.
 
     Returns all columns of ``docs`` with ``text`` made of the kept words, one
-    space between them, and adds ``n_words`` and ``n_removed``. Words stand
-    between white space. A null text has no words and stays null. Rows without
+    space between them, and adds ``n_words`` and ``n_removed``; without
+    ``respace``, texts that lose nothing stay as they are. Words stand between
+    white space. A null text has no words and stays null. Rows without
     ``doc_id`` stay whole and are not compared. Ids should be unique: where rows
     share one, what is repeated in one of them goes from the same place in all.
     """
@@ -61,7 +62,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR_W
     kept = docs.drop("n_words", "n_removed", "_spans").join(spans, "doc_id", "left")
     fields = [f for f in kept.schema if f.name != "_spans"]
     schema = T.StructType([*fields, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
-    return kept.mapInArrow(partial(_without, window=window), schema)
+    return kept.mapInArrow(partial(_without, window=window, respace=respace), schema)
 
 
 def _place() -> Column:
@@ -135,13 +136,14 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
         yield pa.record_batch({"hash": hashes, "doc_id": rows["doc_id"].take(pa.array(text)), "start": starts - words.first[text]})
 
 
-def _without(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _without(batches: Iterator[pa.RecordBatch], window: int, respace: bool) -> Iterator[pa.RecordBatch]:
     for rows in slices(batches):
         words = split_words(rows["text"])
         gone = _span_words(words, rows["_spans"], window - 1)
         text = joined_words(words, ~gone).cast(rows["text"].type)
-        text = pc.if_else(rows["text"].is_valid(), text, None)
-        removed = np.concatenate([[0], np.cumsum(gone)])[words.first]
+        removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[words.first])
+        changed = pc.and_(rows["text"].is_valid(), pa.array((removed > 0) | respace))
+        text = pc.if_else(changed, text, rows["text"])
         names = [n for n in rows.schema.names if n != "_spans"]
         columns = [text if n == "text" else rows[n] for n in names]
-        yield pa.record_batch([*columns, pa.array(np.diff(words.first)), pa.array(np.diff(removed))], [*names, "n_words", "n_removed"])
+        yield pa.record_batch([*columns, pa.array(np.diff(words.first)), pa.array(removed)], [*names, "n_words", "n_removed"])
