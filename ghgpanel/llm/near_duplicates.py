@@ -31,7 +31,7 @@ BAND_RATIO = 1.5
 SKETCH_LONGS = 8
 SKETCH = [f"bits{i}" for i in range(SKETCH_LONGS)]
 # Sets are sent to every executor up to this size, and joined by key beyond it.
-BROADCAST_BYTES = 64 << 20
+BROADCAST_BYTES = 16 << 20
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE_WORDS) -> DataFrame:
@@ -53,10 +53,12 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle: int = SHIN
     shared = words.groupBy("word").agg(F.min("set").alias("least"), F.max("set").alias("greatest")).where("least < greatest").select("word")
     members = stored(words.join(shared, "word").distinct(), "shared_words")
 
-    # First link every set with one of each of its words, then compare what is
-    # still in different components: groups of like texts are not paired off.
-    least = members.groupBy("word").agg(F.min("set").alias("a"))
-    pairs = _alike(members.join(least, "word").where("a < set").select("a", F.col("set").alias("b")).distinct(), kinds, percent)
+    # First compare every set with one partner for each of its words, another
+    # one for each word, then what is still in different components: groups of
+    # like texts are not paired off.
+    partner = members.groupBy("word").agg(F.min_by("set", F.xxhash64("word", "set")).alias("partner"))
+    pairs = members.join(partner, "word").where("partner <> set").select(F.least("partner", "set").alias("a"), F.greatest("partner", "set").alias("b"))
+    pairs = _alike(pairs.distinct(), kinds, percent)
     links = _verified(pairs, texts, kinds, shingle, percent)
     found = components(links)
 
