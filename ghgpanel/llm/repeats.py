@@ -42,7 +42,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR_W
     """
     texts = docs.where("doc_id is not null").select("doc_id", "text")
     blocks = texts.mapInArrow(partial(_blocks, window=window, anchor=anchor), "anchor long, block long, doc_id long, start long, windows int")
-    often = blocks.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("anchor")
+    # Stored, so that both sides of the join are shuffled for it alone and a
+    # frequent anchor's rows can be split over several tasks.
+    often = stored(blocks.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("anchor"), "repeat_anchors")
     seeds = stored(blocks.join(often, "anchor"), "repeat_seeds")
 
     first = seeds.groupBy("anchor", "block").agg(F.min(_place()).alias("first"))
