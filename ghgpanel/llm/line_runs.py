@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ghgpanel.llm.storage import stored
+
 RUN_LINES = 2
 
 
@@ -28,7 +30,9 @@ def remove_line_runs(docs: DataFrame, run: int = RUN_LINES) -> DataFrame:
     windows = _windows(docs.where("doc_id is not null").select("doc_id", "text"), run)
     spots = [f(c).alias(f"{name}_{c}") for c in ("doc_id", "spot") for name, f in (("least", F.min), ("greatest", F.max))]
     several = (F.col("least_doc_id") < F.col("greatest_doc_id")) | (F.col("least_spot") < F.col("greatest_spot"))
-    often = windows.groupBy("fingerprint").agg(*spots).where(several).select("fingerprint")
+    # Stored, so that a frequent fingerprint's rows can be split over several
+    # tasks in the join.
+    often = stored(windows.groupBy("fingerprint").agg(*spots).where(several).select("fingerprint"), "line_fingerprints")
     matches = windows.join(often, "fingerprint").select("run", "doc_id", "start")
 
     first = matches.groupBy("run").agg(F.min(_place()).alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1")
