@@ -24,7 +24,7 @@ from ghgpanel.llm.text import mixed, slices
 from ghgpanel.llm.tokens import with_end, word_encoder
 
 WINDOW = 4096
-SHARD_DOCS = 1024
+SHARD_DOCS = 512
 SHARD_TOKENS = 4 << 20
 # The usual BM25 constants: how soon repeats of a term saturate, and how much
 # a document's length counts.
@@ -60,11 +60,10 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = WINDOW) ->
 
 def _encode(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
     encoder = word_encoder(tokenizer)
+    hashes = mixed(np.arange(1, encoder.tokenizer.get_vocab_size() + 1, dtype=np.uint64))
     for rows in slices(batches):
         ids, bounds = with_end(*encoder.encode(rows["text"]), end_id)
-        # Two MinHashes, 32 bits of each: the first decides, the second parts ties.
-        least = [np.minimum.reduceat(mixed(ids.astype(np.uint64) + np.uint64(salt)), bounds[:-1]) >> np.uint64(32) for salt in (1 << 32, 2 << 32)]
-        likeness = ((least[0] << np.uint64(32)) | least[1]).view(np.int64)
+        likeness = np.minimum.reduceat(hashes[ids], bounds[:-1]).view(np.int64)
         data = pa.py_buffer(ids.tobytes())
         offsets = pa.py_buffer((bounds * encoder.dtype.itemsize).astype(np.int32))
         yield pa.record_batch({"doc_id": rows["doc_id"], "likeness": likeness, "ids": pa.Array.from_buffers(pa.binary(), len(rows), [None, offsets, data])})
