@@ -14,9 +14,11 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ghgpanel.llm.components import components
 from ghgpanel.llm.storage import stored
@@ -27,7 +29,7 @@ PERCENT = 80
 
 # Set sizes of one band differ by at most this factor.
 BAND_RATIO = 1.5
-# Longs of the small sketch that rejects unlike candidates before verification.
+# Longs of the small sketch that rejects unlike candidates within a join.
 SKETCH_LONGS = 8
 SKETCH = [f"bits{i}" for i in range(SKETCH_LONGS)]
 # Sets are sent to every executor up to this size, and joined by key beyond it.
@@ -46,8 +48,8 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle: int = SHIN
     """
     texts = docs.select("doc_id", "text")
     columns = ", ".join(f"{name} long" for name in SKETCH)
-    sets = stored(texts.mapInArrow(partial(_sets, shingle=shingle), f"doc_id long, set long, n_shingles long, {columns}"), "shingle_sets")
-    kinds = stored(sets.where("n_shingles > 0").groupBy("set").agg(F.min("doc_id").alias("least_id"), F.first("n_shingles").alias("n"), *(F.first(c).alias(c) for c in SKETCH)), "set_kinds")
+    sets = stored(texts.mapInArrow(partial(_sets, shingle=shingle), f"doc_id long, set long, n_shingles long, sketch binary, {columns}"), "shingle_sets")
+    kinds = stored(sets.where("n_shingles > 0").groupBy("set").agg(F.min("doc_id").alias("least_id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"), *(F.first(c).alias(c) for c in SKETCH)), "set_kinds")
 
     words = texts.mapInArrow(partial(_sketch_words, shingle=shingle, percent=percent), "word long, set long")
     shared = words.groupBy("word").agg(F.min("set").alias("least"), F.max("set").alias("greatest")).where("least < greatest").select("word")
@@ -64,7 +66,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle: int = SHIN
 
     placed = members.join(found, members["set"] == found["id"], "left").select("word", "set", F.coalesce("component", "set").alias("component"))
     mixed_words = placed.groupBy("word").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("word")
-    placed = stored(placed.join(mixed_words, "word").join(kinds.drop("least_id"), "set"), "open_words")
+    placed = stored(placed.join(mixed_words, "word").join(kinds.drop("least_id", "sketch"), "set"), "open_words")
     left, right = (placed.select("word", *(F.col(c).alias(f"{c}_{side}") for c in placed.columns if c != "word")) for side in "ab")
     apart = (F.col("component_a") < F.col("component_b")) & _may_link(percent)
     pairs = left.join(right, (left["word"] == right["word"]) & apart).select(F.col("set_a").alias("a"), F.col("set_b").alias("b")).distinct()
@@ -93,17 +95,34 @@ def _alike(pairs: DataFrame, kinds: DataFrame, percent: int) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, kinds: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The pairs whose sets are truly alike enough."""
-    pairs = stored(pairs, "pairs")
+    """The pairs whose sets are truly alike enough. Whole sketches, of a few
+    bits for each element, are compared before the sets are fetched."""
+    for side in "ab":
+        pairs = pairs.join(kinds.select(F.col("set").alias(side), F.col("n").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}")), side)
+    near = _bits_apart("sketch_a", "sketch_b") * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)
+    pairs = stored(pairs.where(near).select("a", "b"), "pairs")
     needed = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct().join(kinds, "set").select("set", "n", F.col("least_id").alias("doc_id"))
-    sets = stored(texts.join(needed.select("doc_id"), "doc_id").mapInArrow(partial(_shingles, shingle=shingle), "set long, shingles array<long>"), "shingles").dropDuplicates(["set"])
+    sets = stored(texts.join(needed.select("doc_id"), "doc_id").mapInArrow(partial(_shingles, shingle=shingle), "set long, shingles array<long>"), "shingles")
     if (needed.agg(F.sum("n")).first()[0] or 0) * 8 <= BROADCAST_BYTES:
         sets = F.broadcast(sets)
     for side in "ab":
         pairs = pairs.join(sets.select(F.col("set").alias(side), F.col("shingles").alias(f"shingles_{side}")), side)
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     union = F.size("shingles_a") + F.size("shingles_b") - common
-    return stored(pairs.where(common * 100 >= union * percent).select("a", "b"), "links")
+    return stored(pairs.where(common * 100 >= union * percent).select("a", "b").distinct(), "links")
+
+
+@F.pandas_udf(T.LongType())
+def _bits_apart(ones: pd.Series, others: pd.Series) -> pd.Series:
+    """Hamming distance of sketches. XORing a sketch's halves gives the one of
+    half the size, so any two can be compared."""
+    counts = []
+    for pair in zip(ones, others, strict=True):
+        a, b = sorted((np.frombuffer(x, np.uint64) for x in pair), key=len)
+        while len(b) > len(a):
+            b = b[: len(b) // 2] ^ b[len(b) // 2 :]
+        counts.append(int(np.bitwise_count(a ^ b).sum()))
+    return pd.Series(counts, dtype="int64")
 
 
 def _documents(rows: pa.RecordBatch, shingle: int) -> Iterator[np.ndarray]:
@@ -122,13 +141,17 @@ def _set_id(values: np.ndarray) -> int:
 
 def _sets(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
     for rows in slices(batches):
-        ids, sizes, bits = [], [], np.zeros((rows.num_rows, SKETCH_LONGS * 64), np.uint8)
-        for i, values in enumerate(_documents(rows, shingle)):
+        ids, sizes, sketches, small = [], [], [], []
+        for values in _documents(rows, shingle):
+            bits = max(SKETCH_LONGS * 64, 1 << (2 * len(values)).bit_length())
+            flips = np.bincount((values % np.uint64(bits)).view(np.int64), minlength=bits) & 1
+            sketch = np.packbits(flips.astype(np.uint8)).view(np.int64)
             ids.append(_set_id(values))
             sizes.append(len(values))
-            bits[i] = np.bincount((values % np.uint64(bits.shape[1])).view(np.int64), minlength=bits.shape[1]) & 1
-        packed = np.packbits(bits, axis=1).view(np.int64)
-        yield pa.record_batch({"doc_id": rows["doc_id"], "set": pa.array(ids, pa.int64()), "n_shingles": pa.array(sizes, pa.int64())} | {c: packed[:, i].copy() for i, c in enumerate(SKETCH)})
+            sketches.append(sketch.tobytes())
+            small.append(np.bitwise_xor.reduce(sketch.reshape(-1, SKETCH_LONGS), axis=0))
+        columns = {"doc_id": rows["doc_id"], "set": pa.array(ids, pa.int64()), "n_shingles": pa.array(sizes, pa.int64()), "sketch": pa.array(sketches, pa.binary())}
+        yield pa.record_batch(columns | dict(zip(SKETCH, np.array(small).T.copy(), strict=True)))
 
 
 def _band_floor(band: int) -> int:
