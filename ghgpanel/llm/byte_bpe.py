@@ -65,7 +65,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, chunk: int = CHUNK_CHARS,
 
 
 def stitched_pieces(docs: DataFrame, chunk: int, overlap: int) -> DataFrame:
-    """Rows ``row, doc_id, start, text``: each text cut only where pre-tokens
+    """Rows ``doc_id, row, start, text``: each text cut only where pre-tokens
     end. ``row`` tells apart rows that share an id."""
     chunks = (
         docs.withColumn("row", F.monotonically_increasing_id())
@@ -89,7 +89,7 @@ def stitched_pieces(docs: DataFrame, chunk: int, overlap: int) -> DataFrame:
         chunks.select("row", "doc_id", "piece", "start", own.alias("text"))
         .groupBy("row", "piece")
         .agg(F.first("doc_id").alias("doc_id"), F.array_sort(F.collect_list(F.struct("start", "text"))).alias("parts"))
-        .select("row", "doc_id", F.col("piece").alias("start"), F.array_join(F.transform("parts", lambda p: p["text"]), "").alias("text"))
+        .select("doc_id", "row", F.col("piece").alias("start"), F.array_join(F.transform("parts", lambda p: p["text"]), "").alias("text"))
     )
 
 

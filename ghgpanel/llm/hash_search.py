@@ -97,7 +97,7 @@ def learn_codes(sample: np.ndarray, k: int) -> Codes:
 
 
 def _matrix(vectors: list, size: int) -> np.ndarray:
-    return np.array(vectors, np.float64).reshape(-1, size)
+    return np.array(vectors, np.float64).reshape(len(vectors), size)
 
 
 def _packed(batches: Iterator[pa.RecordBatch], at_most: int | None) -> Iterator[pa.RecordBatch]:
