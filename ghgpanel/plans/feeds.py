@@ -140,12 +140,20 @@ def _land_panel(
     if on_error == "raise" and not rejects.isEmpty():
         sample = [r["fetch_id"] for r in rejects.select("fetch_id").limit(5).collect()]
         raise RuntimeError(f"failed calls, e.g. fetch_id {sample}; extraction aborted")
-    write_csv_partitions(panel.select("run_id", "year", *columns), f"{root}/raw", ["run_id", "year"], headers)
+    panel = panel.select("run_id", "year", *columns).persist()
+    write_csv_partitions(panel, f"{root}/raw", ["run_id", "year"], headers)
+    # One row per run and year; only these are returned, not earlier runs'.
+    produced = panel.select("run_id", "year").distinct().collect()
+    panel.unpersist()
     write_partitions(rejects, f"{root}/rejects", ["run_id"])
-    landed = spark.read.option("header", "true").option("escape", '"').schema(schema).csv(f"{root}/raw")
+    produced = spark.createDataFrame(produced, "_run bigint, _year int")
+    stored = T.StructType([*schema.fields, T.StructField("run_id", T.LongType()), T.StructField("year", T.IntegerType())])
+    landed = spark.read.option("header", "true").option("escape", '"').schema(stored).csv(f"{root}/raw")
+    landed = landed.join(produced, landed["run_id"].eqNullSafe(produced["_run"]) & landed["year"].eqNullSafe(produced["_year"]), "left_semi")
     return landed.select(
         F.col("run_id").cast("bigint").alias("run_id"),
-        "country",
+        # An empty text is read back as NULL; the panel has no NULL country.
+        F.coalesce("country", F.lit("")).alias("country"),
         F.col("year").cast("int").alias("year"),
         *columns[1:],
     )
@@ -247,13 +255,18 @@ def indicator_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def _years(lo: int, hi: int) -> Column:
+    """The years from ``lo`` to ``hi``; none if ``hi`` is smaller."""
+    return F.array(*[F.lit(y) for y in range(lo, hi + 1)]).cast("array<int>")
+
+
 def indicator_requests(spark: SparkSession, source_dir: str, years: tuple[int, int] = INDICATOR_YEARS) -> DataFrame:
     """One planned call per core indicator and year with its path and query."""
     lo, hi = years
     codes = read_table(spark, source_dir, "indicator_codes").filter(F.col("code").isin(list(CORE_INDICATORS)))
     return codes.select(
         F.col("code").alias("indicator"),
-        F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("year"),
+        F.explode(_years(lo, hi)).alias("year"),
     ).select(
         "indicator", "year",
         F.concat(F.lit(INDICATOR_PATH), F.col("indicator")).alias("path"),
@@ -304,7 +317,7 @@ def emission_requests(
         F.array_join(F.slice("codes", F.col("batch_no") * batch_size + 1, F.lit(batch_size)), ",").alias("countries"),
     )
     return batches.select(
-        "run_id", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("year"), "batch_no", "countries"
+        "run_id", F.explode(_years(lo, hi)).alias("year"), "batch_no", "countries"
     ).select(
         "run_id", "year", F.col("batch_no").cast("int").alias("batch_no"), "countries",
         F.col("year").alias("since_year"), (F.col("year") + 1).alias("to_year"),
@@ -429,7 +442,7 @@ def partial_emission_years(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     named = R.emission_record_countries(responses).distinct()
     missing = (
-        asked.join(named, ["run_id", "year", "country"], "left_anti")
+        asked.join(named, [asked[c].eqNullSafe(named[c]) for c in ("run_id", "year", "country")], "left_anti")
         .groupBy("run_id", "year")
         .agg(F.count(F.lit(1)).alias("missing_countries"))
         .select("run_id", "year", zero.alias("batches"), zero.alias("failed_batches"), "missing_countries")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ghgpanel.config import output_root
 from ghgpanel.plans.panels import emission_panel, indicator_rows
 from ghgpanel.plans.publish import combined_panel
-from ghgpanel.sinks.files import read_partitioned, write_year_partitions
+from ghgpanel.sinks.files import publish_years
 from ghgpanel.sources.tables import read_table
 
 # Default model: per country, emissions intensity for the year. Indicator
@@ -48,8 +48,7 @@ def run_year_model(spark: SparkSession, combined: DataFrame, sql: str, year: int
     result = spark.sql(sql, args={"year": int(year)})
     if "year" not in result.columns:
         raise ValueError("a year model must return a year column")
-    write_year_partitions(result.filter(F.col("year") == int(year)), path)
-    return read_partitioned(spark, path, result.columns).filter(F.col("year") == int(year))
+    return publish_years(result.filter(F.col("year") == int(year)), path)
 
 
 def year_model(spark: SparkSession, source_dir: str, year: int = 2019, sql: str = EMISSION_INTENSITY_SQL) -> DataFrame:

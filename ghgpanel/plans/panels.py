@@ -27,7 +27,7 @@ from ghgpanel.config import (
 )
 from ghgpanel.functions import bigint_cell, integer_cell, numeric_cell, text_or_null
 from ghgpanel.operators.reshape import energy_percent
-from ghgpanel.sinks.files import read_partitioned, write_year_partitions
+from ghgpanel.sinks.files import publish_years
 from ghgpanel.sources.raw_files import emission_cells, header_names_in_use, indicator_cells
 from ghgpanel.sources.tables import read_table
 
@@ -154,8 +154,7 @@ def process_indicators(spark: SparkSession, source_dir: str) -> DataFrame:
     them as Parquet partitioned by year, replacing only the input's years."""
     rows = indicator_rows(read_table(spark, source_dir, "raw_lines"), year_from="path")
     path = _out(spark, source_dir, "process_indicators")
-    write_year_partitions(rows, path)
-    return read_partitioned(spark, path, INDICATOR_PANEL_COLUMNS)
+    return publish_years(rows.select(*INDICATOR_PANEL_COLUMNS), path)
 
 
 def process_indicators_year_column(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -163,8 +162,7 @@ def process_indicators_year_column(spark: SparkSession, source_dir: str) -> Data
     the file has a year column."""
     rows = indicator_rows(read_table(spark, source_dir, "raw_lines"), year_from="column")
     path = _out(spark, source_dir, "process_indicators_year_column")
-    write_year_partitions(rows, path)
-    return read_partitioned(spark, path, INDICATOR_PANEL_COLUMNS)
+    return publish_years(rows.select(*INDICATOR_PANEL_COLUMNS), path)
 
 
 def process_emissions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -176,8 +174,7 @@ def process_emissions(spark: SparkSession, source_dir: str) -> DataFrame:
     if missing:
         raise ValueError(f"no emission file has the measure columns: {', '.join(missing)}")
     path = _out(spark, source_dir, "process_emissions")
-    write_year_partitions(emission_panel(raw), path)
-    return read_partitioned(spark, path, EMISSION_PANEL_COLUMNS)
+    return publish_years(emission_panel(raw).select(*EMISSION_PANEL_COLUMNS), path)
 
 
 def process_emissions_all_measures(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -185,8 +182,7 @@ def process_emissions_all_measures(spark: SparkSession, source_dir: str) -> Data
     the result partitioned by year, replacing only the input's years."""
     per_file = emission_measures_per_file(read_table(spark, source_dir, "raw_lines"))
     path = _out(spark, source_dir, "process_emissions_all_measures")
-    write_year_partitions(per_file, path)
-    return read_partitioned(spark, path, ALL_MEASURES_COLUMNS)
+    return publish_years(per_file.select(*ALL_MEASURES_COLUMNS), path)
 
 
 def raw_emission_rows(spark: SparkSession, source_dir: str) -> DataFrame:

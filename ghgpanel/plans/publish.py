@@ -26,11 +26,12 @@ from ghgpanel.operators.combine import add_region, join_available, join_panels
 from ghgpanel.plans.files import REQUESTED_YEARS, requested_years, source_coverage_of
 from ghgpanel.plans.panels import emission_panel, indicator_rows
 from ghgpanel.sinks.files import (
-    path_exists,
+    distinct_values,
+    is_one_of,
+    publish_years,
     read_partitioned,
     replace_output,
     write_clustered_years,
-    write_year_partitions,
 )
 from ghgpanel.sinks.tables import register_table, register_year_views
 from ghgpanel.sources import responses as R
@@ -191,21 +192,18 @@ def refresh(
     paths = {name: f"{root}/{name}" for name in ("indicators", "emissions", "combined")}
     ind = indicator_rows(raw).filter(F.col("year").isin(ind_years))
     em = emission_panel(raw).filter(F.col("year").isin(em_years))
-    write_year_partitions(ind, paths["indicators"])
-    write_year_partitions(em, paths["emissions"])
-    fresh_ind = read_partitioned(spark, paths["indicators"], INDICATOR_PANEL_COLUMNS).filter(F.col("year").isin(both_years))
-    fresh_em = read_partitioned(spark, paths["emissions"], EMISSION_PANEL_COLUMNS).filter(F.col("year").isin(both_years))
-    write_year_partitions(combined_panel(fresh_ind, fresh_em), paths["combined"])
+    fresh_ind = publish_years(ind.select(*INDICATOR_PANEL_COLUMNS), paths["indicators"]).filter(F.col("year").isin(both_years))
+    fresh_em = publish_years(em.select(*EMISSION_PANEL_COLUMNS), paths["emissions"]).filter(F.col("year").isin(both_years))
+    combined = publish_years(combined_panel(fresh_ind, fresh_em).select(*COMBINED_COLUMNS), paths["combined"])
 
     report = spark.createDataFrame(rows, plan.schema)
     report.write.mode("overwrite").parquet(f"{root}/_reports/refresh")
     tables = {}
     for name, path in paths.items():
-        if path_exists(spark, path):
+        if not spark.read.schema("year int").parquet(path).isEmpty():
             tables[name] = register_table(spark, database, name, path)
             if year_views:
                 register_year_views(spark, database, name, both_years)
-    combined = read_partitioned(spark, paths["combined"], COMBINED_COLUMNS).filter(F.col("year").isin(both_years))
     return RefreshResult(combined, report, tables)
 
 
@@ -248,10 +246,8 @@ def publish_year_tables(spark: SparkSession, source_dir: str, database: str = "g
     within each year, with per-year names; returns the combined table."""
     root = _out(spark, source_dir, "publish_year_tables")
     ind, em = _panels(spark, source_dir)
-    write_year_partitions(ind, f"{root}/indicators")
-    write_year_partitions(em, f"{root}/emissions")
-    ind_t = read_partitioned(spark, f"{root}/indicators", INDICATOR_PANEL_COLUMNS)
-    em_t = read_partitioned(spark, f"{root}/emissions", EMISSION_PANEL_COLUMNS)
+    ind_t = publish_years(ind.select(*INDICATOR_PANEL_COLUMNS), f"{root}/indicators")
+    em_t = publish_years(em.select(*EMISSION_PANEL_COLUMNS), f"{root}/emissions")
     combined = add_region(combined_panel(ind_t, em_t), read_table(spark, source_dir, "countries"))
     write_clustered_years(combined, f"{root}/combined", ["country", "region"])
     for name in ("indicators", "emissions", "combined"):
@@ -259,5 +255,5 @@ def publish_year_tables(spark: SparkSession, source_dir: str, database: str = "g
         parts = [r[0] for r in spark.sql(f"SHOW PARTITIONS `{database}`.`{name}`").collect()]
         years = [int(p.split("=", 1)[1]) for p in parts if p.split("=", 1)[1].lstrip("-").isdigit()]
         register_year_views(spark, database, name, years)
-    table = spark.table(f"`{database}`.`combined`")
+    table = spark.table(f"`{database}`.`combined`").filter(is_one_of(F.col("year"), distinct_values(combined, "year")))
     return table.select(*[F.col(c) for c in COMBINED_COLUMNS], "region").withColumn("year", F.col("year").cast("int"))

@@ -10,7 +10,7 @@ named AS (
   SELECT DISTINCT run_id, year, json_extract_string(unnest(body::JSON[]), '$.country') AS code FROM calls WHERE ok),
 missing AS (
   SELECT a.run_id, a.year, count(*) AS n FROM asked a
-  WHERE a.code <> '' AND NOT EXISTS (SELECT 1 FROM named m WHERE m.run_id = a.run_id AND m.year = a.year AND m.code = a.code)
+  WHERE a.code <> '' AND NOT EXISTS (SELECT 1 FROM named m WHERE m.run_id = a.run_id AND m.year IS NOT DISTINCT FROM a.year AND m.code = a.code)
   GROUP BY ALL),
 ry AS (SELECT DISTINCT run_id, year FROM calls)
 SELECT ry.run_id, ry.year,

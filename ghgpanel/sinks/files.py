@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -31,6 +31,29 @@ def write_year_partitions(df: DataFrame, path: str) -> None:
     write_partitions(df, path, ("year",))
 
 
+def publish_years(df: DataFrame, path: str) -> DataFrame:
+    """Replace the ``year`` partitions present in ``df`` and return exactly
+    these as stored; years that only earlier runs wrote stay stored but are
+    not returned."""
+    df = df.persist()
+    write_year_partitions(df, path)
+    years = distinct_values(df, "year")
+    df.unpersist()
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    return stored.filter(is_one_of(F.col("year"), years)).select(df.columns)
+
+
+def distinct_values(df: DataFrame, column: str) -> list:
+    """The values of a partition column: few enough for the driver."""
+    return [r[0] for r in df.select(column).distinct().collect()]
+
+
+def is_one_of(column: Column, values: list) -> Column:
+    """Whether ``column`` is among ``values``, which may hold NULL."""
+    known = F.coalesce(column.isin([v for v in values if v is not None]), F.lit(False))
+    return known | column.isNull() if None in values else known
+
+
 def write_csv_partitions(df: DataFrame, path: str, partition_by: Sequence[str], header_names: dict[str, str] | None = None) -> None:
     """Write raw CSV files, one folder per partition value, with a header.
 
@@ -44,7 +67,7 @@ def write_csv_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
     out = df.withColumnsRenamed(header_names) if header_names else df
     slots = df.sparkSession.sparkContext.defaultParallelism
     out = out.repartition(slots, *[F.col(c) for c in partition_by])
-    write_partitions(out, path, partition_by, fmt="csv", header="true", escape='"')
+    write_partitions(out, path, partition_by, fmt="csv", header="true", escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
 
 
 def replace_output(df: DataFrame, path: str) -> None:

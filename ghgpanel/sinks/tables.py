@@ -57,7 +57,7 @@ def upsert_keyed(
         return
     current = spark.read.parquet(path).filter(F.col(BUCKET).isin(touched)).select(*cols, BUCKET)
     if order is None:
-        kept = current.join(staged.select(*keys), keys, "left_anti")
+        kept = current.join(staged, [current[k].eqNullSafe(staged[k]) for k in keys], "left_anti")
         merged = kept.unionByName(staged)
     else:
         both = current.unionByName(staged)
