@@ -23,10 +23,9 @@ def _columns(docs: DataFrame, changed: DataFrame) -> DataFrame:
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the rules learned from ``labels`` reject."""
-    rows = quality.with_statistics(docs)
+    rows = stored(quality.with_statistics(docs), "statistics")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
-    statistics = stored(rows.select("doc_id", *quality.STATISTICS), "statistics")
-    model = quality.fit(statistics.join(labels, "doc_id"))
+    model = quality.fit(rows.select("doc_id", *quality.STATISTICS).join(labels, "doc_id"))
     return rows.where(model.score() >= 0.5).select(docs.columns)
 
 

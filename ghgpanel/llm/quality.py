@@ -14,11 +14,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ghgpanel.llm.storage import stored
 from ghgpanel.llm.text import LOWER, find_words, gram_hashes, gram_starts, slices, text_bytes, word_hashes, WHITE_SPACE
 
 # Labelled rows that a model is fitted on at most; the choice follows a hash of
@@ -40,14 +41,15 @@ STATISTICS = (
     "line_words",  # logarithm of 1 + words per line
 )
 
+# The bytes that each share counts.
 _CLASSES = {
     "upper": [*range(65, 91)],
     "digits": [*range(48, 58)],
     "signs": [c for c in range(33, 127) if not chr(c).isalnum()],
     "non_ascii": [*range(128, 256)],
 }
-_ODD_END = np.zeros(256, bool)
-_ODD_END[[c for c in _CLASSES["signs"] if chr(c) not in ".,;:?'\")"]] = True
+_SIGN = np.isin(np.arange(256), _CLASSES["signs"])
+_ODD_END = _SIGN & ~np.isin(np.arange(256), [ord(c) for c in ".,;:?'\")"])
 
 
 class Rule(NamedTuple):
@@ -82,23 +84,24 @@ def fit(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> RuleModel:
     good, 0 poor; rows with a null label are left out). With one class only,
     the model has no rules and scores its share; without rows it scores 1/2."""
     rows = labelled.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("double").alias("label"), *STATISTICS)
-    rows = rows.orderBy(F.xxhash64("doc_id"), "doc_id", *STATISTICS).limit(max_rows).toPandas()
-    if rows["label"].nunique() < 2:
-        good = (rows["label"].sum() + 0.5) / (len(rows) + 1)
-        return RuleModel(float(np.log(good / (1 - good))), ())
-    spark = labelled.sparkSession
-    sample = VectorAssembler(inputCols=list(STATISTICS), outputCol="features").transform(spark.createDataFrame(rows.drop(columns="doc_id")))
-    forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=7, featureSubsetStrategy="onethird").fit(sample)
-    paths = sorted({path for tree in forest.trees for path in _paths(tree._call_java("rootNode"))})
-    if not paths:
-        return RuleModel(float(np.log(rows["label"].mean() / (1 - rows["label"].mean()))), ())
-    flags = rows[["label"]].copy()
-    for i, path in enumerate(paths):
-        flags[f"r{i}"] = np.logical_and.reduce([rows[s] > t if above else rows[s] <= t for s, above, t in path]).astype(float)
-    flagged = VectorAssembler(inputCols=[f"r{i}" for i in range(len(paths))], outputCol="features").transform(spark.createDataFrame(flags))
+    # The sample is small, so it is one file, and each pass over it one task.
+    sample = stored(rows.orderBy(F.xxhash64("doc_id"), "doc_id", *STATISTICS).limit(max_rows), "labelled_sample")
+    n, good = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+    if good in (0, n):
+        return RuleModel(float(np.log((good + 0.5) / (n - good + 0.5))), ())
+    forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=7, featureSubsetStrategy="onethird")
+    trees = forest.fit(_features(sample, [F.col(s) for s in STATISTICS])).trees
+    rules = [Rule(path, 1.0) for path in sorted({path for tree in trees for path in _paths(tree._call_java("rootNode"))})]
+    if not rules:
+        return RuleModel(float(np.log(good / (n - good))), ())
+    flagged = _features(sample, [rule.column().cast("double") for rule in rules])
     lasso = LogisticRegression(elasticNetParam=1.0, regParam=PENALTY, standardization=False).fit(flagged)
-    rules = (Rule(path, float(w)) for path, w in zip(paths, lasso.coefficients, strict=True) if w)
-    return RuleModel(float(lasso.intercept), tuple(rules))
+    kept = (rule._replace(weight=float(w)) for rule, w in zip(rules, lasso.coefficients, strict=True) if w)
+    return RuleModel(float(lasso.intercept), tuple(kept))
+
+
+def _features(sample: DataFrame, columns: list[Column]) -> DataFrame:
+    return sample.select("label", array_to_vector(F.array(*columns)).alias("features"))
 
 
 def _paths(node, above: tuple = ()) -> Iterator[tuple]:
@@ -124,9 +127,9 @@ def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def share(part, whole):
             return part / np.maximum(whole, 1)
 
-        sign = np.isin(data, np.array(_CLASSES["signs"], np.uint8))
-        signs_before = np.concatenate([[0], np.cumsum(sign)])
+        signs_before = np.concatenate([[0], np.cumsum(_SIGN[data])])
         only_signs = signs_before[words.end] - signs_before[words.start] == words.end - words.start
+        of_byte = np.array([np.bincount(data[a:b], minlength=256) for a, b in zip(bounds, bounds[1:], strict=False)])
         hashes, text = word_hashes(words), words.text_of_word()
         runs, starts = gram_hashes(hashes, 3), np.flatnonzero(gram_starts(words.first, 3))
         found = {
@@ -136,10 +139,10 @@ def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "sign_ends": share(in_text(_ODD_END[data[words.end - 1]], words.first), n_words),
             "distinct_words": share(_distinct(text, hashes, len(n_words)), n_words),
             "distinct_runs": share(_distinct(text[starts], runs[starts], len(n_words)), n_words - 2),
-            "line_words": np.log1p(share(n_words, in_text(data == 10, bounds) + 1)),
+            "line_words": np.log1p(share(n_words, of_byte[:, 10] + 1)),
         }
         for name, members in _CLASSES.items():
-            found[name] = share(in_text(np.isin(data, np.array(members, np.uint8)), bounds), n_bytes)
+            found[name] = share(of_byte[:, members].sum(axis=1), n_bytes)
         for name in STATISTICS:
             rows = rows.append_column(name, pa.array(found[name].astype(float)))
         yield rows
