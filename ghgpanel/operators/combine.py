@@ -27,11 +27,21 @@ def join_panels(indicators: DataFrame, emissions: DataFrame, how: str = "inner",
     ``_ct``. NULL keys never match. ``how`` is ``inner`` or ``full``; with
     ``full`` the key columns come from whichever side has them."""
     left, right = suffix_overlap(indicators, emissions, keys)
-    joined = left.join(right, list(keys), how)
     rest = [c for c in left.columns if c not in keys] + [c for c in right.columns if c not in keys]
+    if how == "full":
+        # Rows with a NULL key are kept but match nothing, so they need not
+        # meet in one task: a hash of the whole row spreads them.
+        joined = _null_keys_spread(left, keys).join(_null_keys_spread(right, keys), [*keys, "_spread"], how)
+    else:
+        joined = left.join(right, list(keys), how)
     return joined.select(*keys, *rest)
 
 
+def _null_keys_spread(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
+    whole = reduce(lambda a, b: a & b, (F.col(k).isNotNull() for k in keys))
+    return panel.withColumn("_spread", F.when(whole, F.lit(0).cast("long")).otherwise(F.xxhash64(*panel.columns)))
+
+
 def join_available(indicators: DataFrame, emissions: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """Full outer join, except that an empty side is ignored: the other side
     is returned unchanged. Raises ``ValueError`` when both are empty."""
@@ -56,7 +66,6 @@ def union_years(frames: Sequence[DataFrame]) -> DataFrame | None:
 
 def add_region(panel: DataFrame, countries: DataFrame) -> DataFrame:
     """Adds ``region`` from the country reference list (exact ``iso3``
-    match; NULL when nothing matches). The reference list has a fixed size,
-    so it is broadcast."""
+    match; NULL when nothing matches)."""
     ref = countries.select(F.col("iso3").alias("_iso3"), F.col("region"))
-    return panel.join(F.broadcast(ref), panel["country"] == ref["_iso3"], "left").drop("_iso3")
+    return panel.join(ref, panel["country"] == ref["_iso3"], "left").drop("_iso3")

@@ -33,16 +33,18 @@ def pivot_pick(
     order: Column,
     pick: str = "first",
     value: str = "value",
+    also: Sequence[Column] = (),
 ) -> DataFrame:
     """Long to wide keeping the first (or last) non-null value per key and
     metric by ``order``. ``metrics`` maps metric values to output columns.
-    Every key of ``long`` gets a row, even when all its values are NULL."""
+    Every key of ``long`` gets a row, even when all its values are NULL.
+    ``also`` holds further aggregates to take in the same pass."""
     usable = F.col(value).isNotNull()
     aggs = [
         _pick(pick, F.col(value), F.when((F.col(metric) == m) & usable, order)).alias(out)
         for m, out in metrics.items()
     ]
-    return long.groupBy(*keys).agg(*aggs)
+    return long.groupBy(*keys).agg(*aggs, *also)
 
 
 def pivot_mean(

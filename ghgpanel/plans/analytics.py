@@ -112,7 +112,7 @@ def region_emissions(spark: SparkSession, source_dir: str) -> DataFrame:
     panel = _panel(spark, source_dir).filter(F.col("country").isNotNull())
     countries = read_table(spark, source_dir, "countries")
     aggregates = countries.filter(F.col("is_aggregate")).select(F.col("iso3").alias("country"))
-    kept = panel.join(F.broadcast(aggregates), "country", "left_anti")
+    kept = panel.join(aggregates, "country", "left_anti")
     with_region = add_region(kept, countries.filter(~F.col("is_aggregate")))
     return with_region.groupBy("region", "year").agg(
         F.sum("total").alias("total"), F.count_distinct("country").alias("countries")
@@ -197,7 +197,7 @@ def indicator_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
     n_countries = ref.count()
     known = ref.select(F.col("iso3").alias("country"), F.lit(True).alias("_known"))
     per_key = obs.select("indicator", "year", "country").distinct()
-    j = per_key.join(F.broadcast(known), "country", "left")
+    j = per_key.join(known, "country", "left")
     counted = j.groupBy("indicator", "year").agg(
         F.count_if(F.coalesce(F.col("_known"), F.lit(False))).alias("countries_reported")
     )

@@ -21,16 +21,21 @@ from ghgpanel.config import (
     EMISSIONS_FEED,
     FEED_GASES,
     INDICATORS_FEED,
+    KEY,
     output_root,
 )
 from ghgpanel.functions import call_failure_reason, normalized_name, ordering
 from ghgpanel.operators.reshape import pivot_mean, pivot_pick
 from ghgpanel.sinks.files import write_csv_partitions, write_partitions
-from ghgpanel.sinks.tables import upsert_keyed
+from ghgpanel.sinks.tables import read_keyed, upsert_keyed
 from ghgpanel.sources import responses as R
 from ghgpanel.sources.tables import read_table
 
 ITEM_ORDER = ("fetched_at", "fetch_id", "pos")
+
+# Keys of the tables of current values.
+INDICATOR_VALUE_KEY = ("indicator", "country", "year")
+EMISSION_VALUE_KEY = ("country", "year", "gas")
 CORE_METRICS = dict(zip(CORE_INDICATORS, CORE_COLUMNS))
 GAS_METRICS = {g: g for g in FEED_GASES}
 
@@ -489,8 +494,8 @@ def latest_indicator_values(spark: SparkSession, source_dir: str) -> DataFrame:
     the newer row wins, so merges commute."""
     obs = R.valid_observations(read_table(spark, source_dir, "indicator_responses"), once=False)
     path = _out(spark, source_dir, "latest_indicator_values")
-    upsert_keyed(spark, latest_indicator_rows(obs), path, ["indicator", "country", "year"], order=ITEM_ORDER)
-    return spark.read.parquet(path).select("indicator", "country", "year", "value", "run_id", "fetched_at")
+    upsert_keyed(spark, latest_indicator_rows(obs), path, INDICATOR_VALUE_KEY, ITEM_ORDER)
+    return read_keyed(spark, path, INDICATOR_VALUE_KEY, ITEM_ORDER).select("indicator", "country", "year", "value", "run_id", "fetched_at")
 
 
 def latest_emission_rows(entries: DataFrame) -> DataFrame:
@@ -507,22 +512,23 @@ def latest_emission_values(spark: SparkSession, source_dir: str) -> DataFrame:
     fetched usable entry over all runs), upserted into a keyed table."""
     entries = R.emission_entries(read_table(spark, source_dir, "emission_responses"), once=False)
     path = _out(spark, source_dir, "latest_emission_values")
-    upsert_keyed(spark, latest_emission_rows(entries), path, ["country", "year", "gas"], order=ITEM_ORDER)
-    return spark.read.parquet(path).select("country", "year", "gas", "value", "run_id", "fetched_at")
+    upsert_keyed(spark, latest_emission_rows(entries), path, EMISSION_VALUE_KEY, ITEM_ORDER)
+    return read_keyed(spark, path, EMISSION_VALUE_KEY, ITEM_ORDER).select("country", "year", "gas", "value", "run_id", "fetched_at")
 
 
 def current_indicator_rows(observations: DataFrame) -> DataFrame:
     """One wide row per (country, year) with a valid core observation: each
-    core column is its latest valid value; plus ``total_emissions``."""
+    core column is its latest valid value; plus ``total_emissions`` and the
+    place of the row's newest observation in the arrival order (``as_of``)."""
     core = observations.filter(F.col("indicator").isin(list(CORE_INDICATORS)))
-    wide = pivot_pick(core, ["country", "year"], "indicator", CORE_METRICS, _order(), "last")
+    wide = pivot_pick(core, ["country", "year"], "indicator", CORE_METRICS, _order(), "last", also=[F.max(_order()).alias("as_of")])
     return wide.withColumn("total_emissions", F.col("sp_pop_totl") * F.col("en_atm_co2e_pc"))
 
 
 def current_indicator_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     """The current wide indicator panel over all runs, upserted into a table
-    keyed by country and year."""
+    keyed by country and year; an older state never replaces a newer one."""
     obs = R.valid_observations(read_table(spark, source_dir, "indicator_responses"), once=False)
     path = _out(spark, source_dir, "current_indicator_panel")
-    upsert_keyed(spark, current_indicator_rows(obs), path, ["country", "year"])
-    return spark.read.parquet(path).select("country", "year", *CORE_COLUMNS, "total_emissions")
+    upsert_keyed(spark, current_indicator_rows(obs), path, KEY, ["as_of"])
+    return read_keyed(spark, path, KEY, ["as_of"]).select("country", "year", *CORE_COLUMNS, "total_emissions")

@@ -153,10 +153,10 @@ def null_key_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def unknown_country_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Country codes in the raw files that the reference list lacks (exact
     text), with the number of data lines. Counts are combined before the
-    anti-join with the fixed-size, broadcast reference list."""
+    anti-join with the reference list."""
     c = cells(read_table(spark, source_dir, "raw_lines"), ["country"]).filter(
         F.col("feed").isin(INDICATORS_FEED, EMISSIONS_FEED) & (F.col("country") != "")
     )
     counts = c.groupBy("feed", "country").agg(F.count(F.lit(1)).alias("rows"))
     ref = read_table(spark, source_dir, "countries").select(F.col("iso3").alias("country"))
-    return counts.join(F.broadcast(ref), "country", "left_anti").select("feed", "country", "rows")
+    return counts.join(ref, "country", "left_anti").select("feed", "country", "rows")

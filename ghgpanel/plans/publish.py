@@ -133,6 +133,14 @@ def _years_with_data(raw_lines: DataFrame, marker: str) -> DataFrame:
     return lines.select(file_year(F.col("path")).alias("year")).filter(F.col("year").isNotNull()).distinct()
 
 
+def _files_of_years(raw_lines: DataFrame, years: DataFrame) -> DataFrame:
+    """The lines of the files named for ``years``. Their paths (a few files a
+    year) are found first, from the path column alone, so that the scans which
+    follow can skip the row groups of all other files."""
+    paths = raw_lines.select("path").distinct().withColumn("year", file_year(F.col("path")))
+    return raw_lines.filter(is_one_of(F.col("path"), distinct_values(paths.join(years, "year", "left_semi"), "path")))
+
+
 def refresh_plan_of(raw_lines: DataFrame, raw_objects: DataFrame, years: DataFrame) -> DataFrame:
     """Per requested year (``years.year``): which feeds have raw files, which
     processed panels a refresh rewrites (files with data lines), whether it
@@ -181,8 +189,9 @@ def refresh(
     and ``stale_*`` flags for feeds whose files exist but hold no data lines
     (their stored year, if any, is left as it was and is therefore stale).
     """
-    raw = read_table(spark, source_dir, "raw_lines")
-    plan = refresh_plan_of(raw, read_table(spark, source_dir, "raw_objects"), requested_years(spark, years))
+    wanted = requested_years(spark, years)
+    raw = _files_of_years(read_table(spark, source_dir, "raw_lines"), wanted)
+    plan = refresh_plan_of(raw, read_table(spark, source_dir, "raw_objects"), wanted)
     # One row per requested year: a small report, safe to bring to the driver.
     rows = plan.collect()
     ind_years = [r["year"] for r in rows if r["processed_indicators"]]

@@ -1,75 +1,68 @@
-"""Keyed tables and catalog registration."""
+"""Keyed tables and catalog registration.
+
+A keyed table is a folder of numbered Parquet folders: ``merge-N`` holds the
+rows of the N-th merge and ``base-N`` the table as it was after it. Nothing
+stored is ever changed, so a stop at any point loses nothing: a folder counts
+once Spark has marked it complete, and reading picks each key's winning row.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ghgpanel.config import checkpoint_root
-from ghgpanel.sinks.files import path_exists, write_partitions
-
-
-# Default number of hash buckets of a keyed table.
-KEY_BUCKETS = 16
-
-BUCKET = "_bucket"
-
-
-def key_bucket(keys: Sequence[str], buckets: int) -> Column:
-    """Hash bucket of a row's key (stable across runs and engines' hosts)."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+# Merges after which the table is written as a new base, so that a read never
+# has to compare more than these.
+MERGES_PER_BASE = 16
 
 
-def upsert_keyed(
-    spark: SparkSession,
-    updates: DataFrame,
-    path: str,
-    keys: Sequence[str],
-    order: Sequence[str] | None = None,
-    scratch: str | None = None,
-    buckets: int = KEY_BUCKETS,
-) -> None:
-    """Merge ``updates`` into the Parquet table at ``path`` keyed by ``keys``.
+def upsert_keyed(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[str], order: Sequence[str] = ()) -> None:
+    """Merge ``updates`` into the table at ``path`` keyed by ``keys``.
 
     Without ``order`` an update replaces the stored row of its key. With
     ``order`` (columns stored in the table) the row that is greater in that
     order wins, so applying updates in any order, or twice, gives the same
-    table. ``updates`` must hold at most one row per key.
-
-    The table is partitioned by a hash bucket of the key. A merge reads and
-    rewrites only the buckets its updates touch (dynamic partition
-    overwrite), so small, frequent merges stay cheap however large the
-    table grows. The merged buckets are checkpointed to the cluster's
-    checkpoint folder first, because a job may not overwrite the files it
-    is reading.
+    table. NULL keys are equal. ``updates`` must hold at most one row per key.
+    One merge may run at a time. Folders before the newest base are no longer
+    read and can be removed by whoever owns the storage.
     """
-    keys = list(keys)
-    cols = updates.columns
-    staged = updates.withColumn(BUCKET, key_bucket(keys, buckets))
-    if not path_exists(spark, path):
-        write_partitions(staged, path, (BUCKET,))
-        return
-    # At most ``buckets`` small integers.
-    touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    current = spark.read.parquet(path).filter(F.col(BUCKET).isin(touched)).select(*cols, BUCKET)
-    if order is None:
-        kept = current.join(staged, [current[k].eqNullSafe(staged[k]) for k in keys], "left_anti")
-        merged = kept.unionByName(staged)
-    else:
-        both = current.unionByName(staged)
-        rank = F.struct(*[F.col(c) for c in order])
-        rest = [c for c in cols if c not in keys]
-        merged = (
-            both.groupBy(*keys, BUCKET)
-            .agg(F.max_by(F.struct(*rest), rank).alias("_row"))
-            .select(*keys, "_row.*", BUCKET)
-        )
-    checkpoint_root(spark, scratch or f"{path.rstrip('/')}_checkpoints")
-    write_partitions(merged.select(*cols, BUCKET).checkpoint(eager=True), path, (BUCKET,))
+    folders, last = _folders(spark, path)
+    _write(updates, f"{path}/merge-{last + 1}")
+    if len(folders) >= MERGES_PER_BASE:
+        _write(read_keyed(spark, path, keys, order), f"{path}/base-{last + 1}")
+
+
+def read_keyed(spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """The keyed table at ``path``: one row per key. Takes the ``keys`` and
+    ``order`` that it is merged with."""
+    folders, _ = _folders(spark, path)
+    rows = spark.read.parquet(*folders)
+    if len(folders) == 1:
+        return rows
+    merge = F.regexp_extract(F.col("_metadata.file_path"), r"-(\d+)/[^/]*$", 1).cast("int")
+    rest = [c for c in rows.columns if c not in keys]
+    newest = F.max_by(F.struct(*rest), F.struct(*order, "_merge")).alias("_row")
+    return rows.withColumn("_merge", merge).groupBy(*keys).agg(newest).select(*keys, "_row.*").select(rows.columns)
+
+
+def _write(rows: DataFrame, path: str) -> None:
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+
+
+def _folders(spark: SparkSession, path: str) -> tuple[list[str], int]:
+    """The complete folders that make up the table (the newest base, if any,
+    and the merges after it), and the last number in use."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
+    number = {n: int(n.rpartition("-")[2]) for n in names if n.startswith(("merge-", "base-"))}
+    done = [n for n in number if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{n}/_SUCCESS"))]
+    base = max((number[n] for n in done if n.startswith("base-")), default=-1)
+    parts = [n for n in done if number[n] > base or n == f"base-{base}"]
+    return [f"{path}/{n}" for n in sorted(parts, key=number.get)], max(number.values(), default=-1)
 
 
 def ensure_database(spark: SparkSession, database: str) -> None:

@@ -33,10 +33,10 @@ from ghgpanel.config import (
     output_root,
 )
 from ghgpanel.operators.reshape import energy_percent
-from ghgpanel.plans.feeds import ITEM_ORDER, latest_indicator_rows
+from ghgpanel.plans.feeds import INDICATOR_VALUE_KEY, ITEM_ORDER, latest_indicator_rows
 from ghgpanel.plans.panels import emission_panel
 from ghgpanel.sinks.files import path_exists, write_partitions
-from ghgpanel.sinks.tables import upsert_keyed
+from ghgpanel.sinks.tables import read_keyed, upsert_keyed
 from ghgpanel.sources import responses as R
 from ghgpanel.sources.tables import read_table
 
@@ -165,10 +165,10 @@ def stream_latest_indicator_upsert(spark: SparkSession, source_dir: str) -> Data
     obs = R.valid(R.indicator_items(calls, once=False))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_keyed(batch.sparkSession, latest_indicator_rows(batch), table, ["indicator", "country", "year"], order=ITEM_ORDER)
+        upsert_keyed(batch.sparkSession, latest_indicator_rows(batch), table, INDICATOR_VALUE_KEY, ITEM_ORDER)
 
     _run(obs.writeStream.foreachBatch(merge).option("checkpointLocation", ckpt))
-    return spark.read.parquet(table).select("indicator", "country", "year", "value", "run_id", "fetched_at")
+    return read_keyed(spark, table, INDICATOR_VALUE_KEY, ITEM_ORDER).select("indicator", "country", "year", "value", "run_id", "fetched_at")
 
 
 # ------------------------------------------------------------ status counts
@@ -197,4 +197,4 @@ def stream_response_status_counts(spark: SparkSession, source_dir: str) -> DataF
         upsert_keyed(batch.sparkSession, batch, table, ["feed", "window_start"])
 
     _run(counts.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", ckpt))
-    return spark.read.parquet(table).select("feed", "window_start", "calls", "failures")
+    return read_keyed(spark, table, ["feed", "window_start"]).select("feed", "window_start", "calls", "failures")

@@ -4,15 +4,17 @@ catalog tables, failure modes."""
 from __future__ import annotations
 
 import datetime as dt
-import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from ghgpanel.config import output_root
+from ghgpanel.operators.combine import join_panels
 from ghgpanel.plans import feeds, panels, publish
 from ghgpanel.sinks.files import write_year_partitions
-from ghgpanel.sinks.tables import upsert_keyed
+from ghgpanel.sinks import tables
+from ghgpanel.sinks.tables import read_keyed, upsert_keyed
 
 from .conftest import SF_SMALL
 
@@ -42,8 +44,8 @@ def test_upsert_keyed_newer_wins_in_any_order(spark, scratch):
     upsert_keyed(spark, new, two, ["k"], order)
     upsert_keyed(spark, old, two, ["k"], order)
     upsert_keyed(spark, old, two, ["k"], order)
-    a = sorted(tuple(r) for r in spark.read.parquet(one).select("k", "value").collect())
-    b = sorted(tuple(r) for r in spark.read.parquet(two).select("k", "value").collect())
+    a = sorted(tuple(r) for r in read_keyed(spark, one, ["k"], order).select("k", "value").collect())
+    b = sorted(tuple(r) for r in read_keyed(spark, two, ["k"], order).select("k", "value").collect())
     assert a == b == [("a", 9.0), ("b", 2.0)]
 
 
@@ -70,10 +72,8 @@ def test_combine_jobs_agree(spark):
     matched = publish.combine_matched(spark, SF_SMALL)
     full = publish.combine_all_years(spark, SF_SMALL)
     assert matched.columns == full.columns
-    keyed = full.filter(F.col("sp_pop_totl").isNotNull() | F.col("total_emissions").isNotNull())
-    assert matched.count() <= full.count()
+    assert 0 < matched.count() <= full.count()
     assert matched.join(full.select("country", "year").distinct(), ["country", "year"], "left_anti").count() == 0
-    assert keyed.count() >= 0
 
 
 def test_refresh_reports_and_tables(spark):
@@ -132,32 +132,28 @@ def test_extract_lands_csv_per_run_and_year(spark):
     assert feeds.extract_indicators(spark, SF_SMALL).count() == rows
 
 
-def test_upsert_rewrites_only_touched_buckets(spark, scratch):
-    from ghgpanel.sinks.tables import BUCKET
-
+def test_merges_add_rows_and_survive_a_stop(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "MERGES_PER_BASE", 3)
     path = f"{scratch}/keyed"
-    base = spark.range(200).select(F.col("id").cast("string").alias("k"), F.col("id").cast("double").alias("v"))
-    upsert_keyed(spark, base, path, ["k"], buckets=8)
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def files():
-        out = {}
-        for d in fs.listStatus(root):
-            if d.isDirectory():
-                out[d.getPath().getName()] = sorted(f.getPath().getName() for f in fs.listStatus(d.getPath()))
-        return out
-
-    before = files()
-    one = spark.createDataFrame([("7", 70.0)], "k string, v double")
-    upsert_keyed(spark, one, path, ["k"], buckets=8)
-    after = files()
-    bucket = spark.read.parquet(path).filter("k = '7'").first()[BUCKET]
-    changed = [b for b in before if before[b] != after.get(b)]
-    assert changed == [f"{BUCKET}={bucket}"]
-    table = spark.read.parquet(path)
-    assert table.count() == 200 and table.filter("k = '7'").first()["v"] == 70.0
+    schema = "k string, v double"
+    upsert_keyed(spark, spark.createDataFrame([("a", 0.0), ("b", 0.0), (None, 0.0)], schema), path, ["k"])
+    first = sorted(p.name for p in Path(f"{path}/merge-0").iterdir())
+    for i in range(1, 7):
+        # What a merge that was stopped half-way leaves: no mark of completion.
+        spark.createDataFrame([("a", -1.0)], schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/merge-{2 * i - 1}")
+        upsert_keyed(spark, spark.createDataFrame([("a", float(i)), (None, float(i))], schema), path, ["k"])
+        got = sorted(map(tuple, read_keyed(spark, path, ["k"]).collect()), key=repr)
+        assert got == sorted([("a", float(i)), ("b", 0.0), (None, float(i))], key=repr)
+    assert sorted(p.name for p in Path(f"{path}/merge-0").iterdir()) == first
+    assert any(p.name.startswith("base-") for p in Path(path).iterdir())
+
+
+def test_rows_without_a_key_are_spread_and_kept_by_the_full_join(spark):
+    left = spark.createDataFrame([(None, 2020, 1.0), (None, 2020, 2.0), ("AAA", 2020, 3.0)], "country string, year int, x double")
+    right = spark.createDataFrame([(None, 2020, 5.0), ("AAA", 2020, 6.0), ("BBB", 2020, 7.0)], "country string, year int, y double")
+    got = sorted(map(tuple, join_panels(left, right, "full").collect()), key=repr)
+    expected = [(None, 2020, 1.0, None), (None, 2020, 2.0, None), (None, 2020, None, 5.0), ("AAA", 2020, 3.0, 6.0), ("BBB", 2020, None, 7.0)]
+    assert got == sorted(expected, key=repr)
 
 
 def test_extraction_can_abort_on_failed_calls(spark):

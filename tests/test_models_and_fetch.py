@@ -19,9 +19,9 @@ def test_year_model_replaces_only_its_year(spark):
     n2019 = first.count()
     assert n2019 > 0
     assert first.filter(F.col("year") != 2019).count() == 0
-    other = year_model(spark, SF_SMALL, year=2005).count()
+    other = year_model(spark, SF_SMALL, year=2005)
+    assert other.filter(~F.col("year").eqNullSafe(2005)).count() == 0
     assert year_model(spark, SF_SMALL, year=2019).count() == n2019
-    assert other >= 0
 
 
 class RecordedTransport:

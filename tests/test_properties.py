@@ -61,7 +61,7 @@ batch = st.lists(
 @settings(max_examples=3, deadline=None)
 @given(batches=st.lists(batch, min_size=1, max_size=3), order=st.randoms(use_true_random=False))
 def test_keyed_upserts_commute(spark, tmp_path_factory, batches, order):
-    from ghgpanel.sinks.tables import upsert_keyed
+    from ghgpanel.sinks.tables import read_keyed, upsert_keyed
 
     def newest(rows):
         best = {}
@@ -81,8 +81,8 @@ def test_keyed_upserts_commute(spark, tmp_path_factory, batches, order):
         sequence = list(frames)
         order.shuffle(sequence)
         for f in sequence:
-            upsert_keyed(spark, f, path, ["k"], order=("t", "p"), buckets=4)
-        results.append({r["k"]: (r["t"], r["p"], r["v"]) for r in spark.read.parquet(path).collect()})
+            upsert_keyed(spark, f, path, ["k"], order=("t", "p"))
+        results.append({r["k"]: (r["t"], r["p"], r["v"]) for r in read_keyed(spark, path, ["k"], ("t", "p")).collect()})
     by_key = {k: v for k, v in expected.items()}
     for got in results:
         assert set(got) == set(by_key)
