@@ -30,7 +30,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Delete runs of lines that stand earlier, and documents of nothing else."""
+    """Delete lines that stand earlier, and documents of nothing else."""
     kept = line_runs.remove_line_runs(docs)
     return _columns(docs, kept.where((F.col("n_removed") == 0) | (F.trim("text") != "")))
 

@@ -1,10 +1,8 @@
-"""Removal of runs of lines that stand earlier in the corpus.
+"""Removal of lines that stand earlier in the corpus.
 
-Winnowing over line hashes: the least hash in every window of lines is its
-fingerprint, so a repeated run always has a fingerprint in common with its
-first occurrence. Positions that share a fingerprint are extended both ways
-to all windows around it; windows seen earlier are joined to maximal runs and
-deleted. Only built-in functions are used.
+Every run of neighbouring lines, and every line that is long enough not to
+repeat by chance, is hashed with its place. Places after the first one of their
+hash are joined to maximal runs and deleted. Only built-in functions are used.
 """
 
 from __future__ import annotations
@@ -15,11 +13,16 @@ from pyspark.sql import functions as F
 from ghgpanel.llm.storage import stored
 
 RUN_LINES = 2
+# UTF-8 bytes without outer spaces from which a line counts by itself. Shorter
+# ones, such as "Yes." or a closing bracket, also repeat in unrelated texts.
+LONE_BYTES = 16
 
 
-def remove_line_runs(docs: DataFrame, run: int = RUN_LINES) -> DataFrame:
-    """Delete each line that lies in a run of ``run`` lines which also starts
-    earlier: in a document of smaller ``doc_id``, or earlier in the same.
+def remove_line_runs(docs: DataFrame, run: int = RUN_LINES, lone: int = LONE_BYTES) -> DataFrame:
+    """Delete each line that stands earlier, in a document of smaller ``doc_id``
+    or earlier in the same: by itself if it has ``lone`` bytes or more, else
+    only in a run of ``run`` lines that repeats. A text of one line also goes,
+    however short, if an earlier text is the same line.
 
     Returns all columns of ``docs`` with the other lines as ``text``, and adds
     ``n_lines`` and ``n_removed``. An empty text is one empty line; a null text
@@ -27,21 +30,17 @@ def remove_line_runs(docs: DataFrame, run: int = RUN_LINES) -> DataFrame:
     compared. Ids should be unique: where rows share one, what is repeated in
     one of them goes from the same place in all.
     """
-    windows = _windows(docs.where("doc_id is not null").select("doc_id", "text"), run)
-    spots = [f(c).alias(f"{name}_{c}") for c in ("doc_id", "spot") for name, f in (("least", F.min), ("greatest", F.max))]
-    several = (F.col("least_doc_id") < F.col("greatest_doc_id")) | (F.col("least_spot") < F.col("greatest_spot"))
-    # Stored, so that a frequent fingerprint's rows can be split over several
-    # tasks in the join.
-    often = stored(windows.groupBy("fingerprint").agg(*spots).where(several).select("fingerprint"), "line_fingerprints")
-    matches = windows.join(often, "fingerprint").select("run", "doc_id", "start")
-
-    first = matches.groupBy("run").agg(F.min(_place()).alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1")
-    later = matches.join(first, "run").where(_place() > F.col("first")).select("doc_id", "start").distinct()
-
-    in_order = Window.partitionBy("doc_id").orderBy("start")
-    opens = F.coalesce(F.col("start") > F.lag("start").over(in_order) + run, F.lit(True))
-    runs = later.withColumn("opens", opens.cast("int")).withColumn("group", F.sum("opens").over(in_order))
-    runs = runs.groupBy("doc_id", "group").agg(F.min("start").alias("start"), (F.max("start") + run).alias("end"))
+    spans = _spans(docs.where("doc_id is not null").select("doc_id", "text"), run, lone)
+    # Stored, so that a frequent line's rows can be split over several tasks in
+    # the join.
+    first = stored(spans.groupBy("hash").agg(F.min(_place()).alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1").drop("times"), "first_lines")
+    later = spans.join(first, "hash").where(_place() > F.col("first")).select("doc_id", "start", "end")
+
+    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = later.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
+    runs = runs.withColumn("group", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = runs.groupBy("doc_id", "group").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     runs = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("_runs"))
 
     lines = F.split("text", "\n")
@@ -54,18 +53,23 @@ def remove_line_runs(docs: DataFrame, run: int = RUN_LINES) -> DataFrame:
     return rows.select(*columns, n_lines.alias("n_lines"), F.coalesce(removed, F.lit(0)).cast("long").alias("n_removed"))
 
 
-def _windows(texts: DataFrame, run: int) -> DataFrame:
-    """One row per window of ``run`` lines: its fingerprint and where that
-    stands, a hash of the whole window and where it starts."""
-    hashes = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
-    lined = texts.select("doc_id", hashes.alias("hashes")).where(F.size("hashes") >= run)
-    starts = lined.select("doc_id", "hashes", F.explode(F.sequence(F.lit(0), F.size("hashes") - run)).alias("start"))
-    window = starts.select("doc_id", "start", F.slice("hashes", F.col("start") + 1, F.lit(run)).alias("window"))
-    least = F.array_min("window")
-    spot = F.col("start") + F.array_position("window", least) - 1
-    return window.select(least.alias("fingerprint"), spot.alias("spot"), F.xxhash64("window").alias("run"), "doc_id", "start")
+def _spans(texts: DataFrame, run: int, lone: int) -> DataFrame:
+    """What is compared: a hash of each run of ``run`` lines and of each line
+    that counts by itself, with its first line and the line behind it."""
+    lined = texts.select("doc_id", F.split("text", "\n").alias("lines"))
+    lined = lined.select("doc_id", "lines", F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"))
+    size = F.size("hashes")
+
+    def span(start: Column, lines: int, value: Column) -> Column:
+        return F.struct(value.alias("hash"), start.alias("start"), (start + lines).alias("end"))
+
+    least = F.when(size == 1, 1).otherwise(lone)
+    single = F.transform("lines", lambda line, i: F.when(F.octet_length(F.trim(line)) >= least, span(i, 1, F.element_at("hashes", i + 1))))
+    several = F.transform(F.sequence(F.lit(0), size - run), lambda i: span(i, run, F.xxhash64(F.slice("hashes", i + 1, F.lit(run)))))
+    spans = F.concat(F.array_compact(single), F.when(size >= run, several).otherwise(F.array()))
+    return lined.select("doc_id", F.inline(spans))
 
 
 def _place() -> Column:
-    """A window's order in the corpus as one number."""
+    """A span's order in the corpus as one number."""
     return F.col("doc_id").cast("decimal(20,0)") * F.lit(1 << 32).cast("decimal(10,0)") + F.col("start").cast("decimal(10,0)")

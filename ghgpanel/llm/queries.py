@@ -64,8 +64,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_line_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Delete from the documents every run of lines that stands earlier in the
-    corpus: the remaining text, with the lines before and the lines removed."""
+    """Delete from the documents the lines that stand earlier in the corpus,
+    alone or in runs: the remaining text, with the lines before and the lines removed."""
     kept = line_runs.remove_line_runs(_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_lines", "n_removed", "text")
 

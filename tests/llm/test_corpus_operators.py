@@ -117,13 +117,33 @@ def test_repeated_passages(docs, no_docs):
     assert repeats.remove_repeats(no_docs).count() == 0
 
 
-def test_repeated_line_runs(docs, no_docs):
-    kept = _without_repeats([(t or "").split("\n") for t in TEXTS], 2)
-    found = line_runs.remove_line_runs(docs)
-    assert _rows(found, "doc_id", "text") == [(i, None if t is None else "\n".join(k)) for i, (t, k) in enumerate(zip(TEXTS, kept, strict=True))]
+def _without_repeated_lines(texts: list[str | None]) -> list[tuple]:
+    seen, kept = set(), []
+    for i, text in enumerate(texts):
+        own = [] if text is None else text.split("\n")
+        gone = [False] * len(own)
+        for s, line in enumerate(own):
+            counts = len(line.strip(" ").encode()) >= (1 if len(own) == 1 else line_runs.LONE_BYTES)
+            for key in [(line,)] * counts + [tuple(own[s : s + 2])] * (s + 2 <= len(own)):
+                if key in seen:
+                    gone[s : s + len(key)] = [True] * len(key)
+                seen.add(key)
+        kept.append((i, None if text is None else "\n".join(u for u, g in zip(own, gone, strict=True) if not g), len(own), sum(gone)))
+    return kept
+
+
+def test_repeated_lines(docs, no_docs):
+    assert _rows(line_runs.remove_line_runs(docs), "doc_id", "text", "n_lines", "n_removed") == _without_repeated_lines(TEXTS)
     assert line_runs.remove_line_runs(no_docs).count() == 0
 
 
+def test_shared_footer_below_differing_texts(spark):
+    footer = "All rights reserved by the made-up press."
+    texts = [f"first\n{footer}", f"second\n{footer}\nYes.", f"third\nYes.\n{footer}\n{footer}", footer, "Short.", "Short.", f"{footer}\nShort."]
+    found = line_runs.remove_line_runs(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert _rows(found, "doc_id", "text") == list(enumerate([texts[0], "second\nYes.", "third\nYes.", "", "Short.", "", "Short."]))
+
+
 def test_near_duplicates(docs, no_docs):
     sets = []
     for text in TEXTS:
