@@ -1,8 +1,9 @@
 """Packing of documents into training sequences by lexical retrieval.
 
-Documents are encoded once and kept as compact ids. Sorted by a MinHash of
-their tokens, alike documents lie together whatever file they came from; runs
-of neighbours form shards, each with a BM25 inverted index of its own, weighed
+Documents are encoded once and kept as compact ids. Sorted by topic (the nearest
+of some centres learned from a sample) and by MinHashes that favour rare tokens,
+alike documents lie together whatever file they came from; runs of neighbours
+form shards, each with a BM25 inverted index of its own, weighed
 by token counts of the whole corpus. Within a shard a seed document asks the
 index for its nearest unused documents, which fill the seed's window.
 """
@@ -20,12 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ghgpanel.llm.storage import stored
-from ghgpanel.llm.text import mixed, slices
+from ghgpanel.llm.text import slices
 from ghgpanel.llm.tokens import with_end, word_encoder
 
 WINDOW = 4096
-SHARD_DOCS = 512
-SHARD_TOKENS = 4 << 20
+SHARD_DOCS = 4096
+SHARD_TOKENS = 8 << 20
+# Topics, the documents they are learned from, and the length of the vectors
+# that stand for documents.
+TOPICS, SAMPLE_DOCS, DIMENSIONS = 128, 2048, 1024
 # The usual BM25 constants: how soon repeats of a term saturate, and how much
 # a document's length counts.
 K1, B = 1.2, 0.75
@@ -43,7 +47,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = WINDOW) ->
     each; other columns are ignored.
     """
     key = docs.schema["doc_id"]
-    schema = T.StructType([key, T.StructField("likeness", T.LongType()), T.StructField("ids", T.BinaryType())])
+    schema = T.StructType([key, T.StructField("ids", T.BinaryType())])
     encoded = stored(docs.select("doc_id", "text").mapInArrow(partial(_encode, tokenizer=tokenizer, end_id=end_id), schema), "packed_ids")
     size = F.sum(F.octet_length("ids")), F.count(F.lit(1))
     total_bytes, n_docs = encoded.agg(*size).first()
@@ -54,19 +58,22 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = WINDOW) ->
         weights[r["id"]] = np.log1p((n_docs - r["n"] + 0.5) / (r["n"] + 0.5))
     fields = [("start", T.LongType()), ("length", T.LongType()), ("ids", T.BinaryType()), ("doc_tokens", T.LongType()), ("sequence_id", T.LongType()), ("offset", T.LongType())]
     pieces = T.StructType([key, *(T.StructField(name, kind) for name, kind in fields)])
-    in_order = encoded.repartitionByRange("likeness", "doc_id").sortWithinPartitions("likeness", "doc_id")
+    sample = encoded.select("ids").sample(min(1.0, SAMPLE_DOCS / max(1, n_docs)), seed=1)
+    vectors = sample.mapInArrow(partial(_sample_vectors, tokenizer=tokenizer, weights=weights), "vector binary").collect()
+    topics = learn_topics(np.frombuffer(b"".join(r["vector"] for r in vectors), np.float32).reshape(-1, DIMENSIONS))
+    order = ["topic", "likeness", "likeness_2", "doc_id"]
+    ordered = T.StructType([*schema, T.StructField("topic", T.LongType()), T.StructField("likeness", T.DoubleType()), T.StructField("likeness_2", T.DoubleType())])
+    in_order = encoded.mapInArrow(partial(_add_order, tokenizer=tokenizer, weights=weights, topics=topics), ordered).repartitionByRange(*order).sortWithinPartitions(*order)
     return in_order.mapInArrow(partial(_pack_part, tokenizer=tokenizer, weights=weights, mean_bytes=(total_bytes or 0) / max(1, n_docs), window=window), pieces)
 
 
 def _encode(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
     encoder = word_encoder(tokenizer)
-    hashes = mixed(np.arange(1, encoder.tokenizer.get_vocab_size() + 1, dtype=np.uint64))
     for rows in slices(batches):
         ids, bounds = with_end(*encoder.encode(rows["text"]), end_id)
-        likeness = np.minimum.reduceat(hashes[ids], bounds[:-1]).view(np.int64)
         data = pa.py_buffer(ids.tobytes())
         offsets = pa.py_buffer((bounds * encoder.dtype.itemsize).astype(np.int32))
-        yield pa.record_batch({"doc_id": rows["doc_id"], "likeness": likeness, "ids": pa.Array.from_buffers(pa.binary(), len(rows), [None, offsets, data])})
+        yield pa.record_batch({"doc_id": rows["doc_id"], "ids": pa.Array.from_buffers(pa.binary(), len(rows), [None, offsets, data])})
 
 
 def _document_counts(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
@@ -79,6 +86,60 @@ def _document_counts(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Itera
     yield pa.record_batch({"id": found.astype(np.int32), "n": counts[found]})
 
 
+def document_vectors(docs: list[np.ndarray], weights: np.ndarray) -> np.ndarray:
+    """A unit vector for each document: its terms' weights, dealt over
+    ``DIMENSIONS`` places."""
+    ids = np.concatenate(docs).astype(np.int64)
+    row = np.repeat(np.arange(len(docs)), [len(d) for d in docs])
+    sums = np.bincount(row * DIMENSIONS + ids % DIMENSIONS, weights[ids], len(docs) * DIMENSIONS)
+    vectors = np.sqrt(sums).astype(np.float32).reshape(-1, DIMENSIONS)
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+
+
+def learn_topics(vectors: np.ndarray, rounds: int = 8) -> np.ndarray:
+    """Centres of the vectors by k-means, each followed by its nearest unused one."""
+    if not len(vectors):
+        return np.zeros((1, DIMENSIONS), np.float32)
+    centres = np.random.default_rng(1).permutation(vectors)[:TOPICS]
+    for _ in range(rounds):
+        nearest = (vectors @ centres.T).argmax(1)
+        for i in np.unique(nearest):
+            mean = vectors[nearest == i].mean(0)
+            centres[i] = mean / max(np.linalg.norm(mean), 1e-9)
+    alike, chain = centres @ centres.T, [0]
+    alike[:, 0] = -1
+    while len(chain) < len(centres):
+        chain.append(int(alike[chain[-1]].argmax()))
+        alike[:, chain[-1]] = -1
+    return centres[chain]
+
+
+def token_draws(weights: np.ndarray) -> np.ndarray:
+    """Two random orders of all tokens, in which heavy ones tend to come first."""
+    return np.random.default_rng(2).exponential(size=(2, len(weights))) / np.maximum(weights, 1e-9)
+
+
+def order_keys(docs: list[np.ndarray], weights: np.ndarray, topics: np.ndarray, draws: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each document's topic, and its first token's place in each of the draws.
+    The end id and the commonest words weigh next to nothing and hardly count."""
+    topic = np.concatenate([(document_vectors(docs[i : i + 512], weights) @ topics.T).argmax(1) for i in range(0, len(docs), 512)])
+    ids, first = np.concatenate(docs), np.cumsum([0, *(len(d) for d in docs[:-1])])
+    return topic, *(np.minimum.reduceat(d[ids], first) for d in draws)
+
+
+def _sample_vectors(batches: Iterator[pa.RecordBatch], tokenizer: str, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+    dtype = word_encoder(tokenizer).dtype
+    for rows in slices(batches, "ids"):
+        yield pa.record_batch({"vector": pa.array([v.tobytes() for v in document_vectors(_ids_of(rows, dtype), weights)], pa.binary())})
+
+
+def _add_order(batches: Iterator[pa.RecordBatch], tokenizer: str, weights: np.ndarray, topics: np.ndarray) -> Iterator[pa.RecordBatch]:
+    dtype, draws = word_encoder(tokenizer).dtype, token_draws(weights)
+    for rows in slices(batches, "ids"):
+        topic, likeness, likeness_2 = order_keys(_ids_of(rows, dtype), weights, topics, draws)
+        yield pa.record_batch({"doc_id": rows["doc_id"], "ids": rows["ids"], "topic": topic, "likeness": likeness, "likeness_2": likeness_2})
+
+
 def _ids_of(rows: pa.RecordBatch, dtype: np.dtype) -> list[np.ndarray]:
     return [np.frombuffer(x.as_buffer(), dtype) for x in rows["ids"]]
 

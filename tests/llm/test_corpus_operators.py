@@ -92,6 +92,17 @@ def test_packing_places_every_id_once(docs, no_docs):
     assert packing.pack(no_docs, WORD_BPE, end_id=2).count() == 0
 
 
+def test_packing_brings_copies_together(spark):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=4)) for _ in range(3000)]
+    texts = ["the of and " + " ".join(rng.choices(words, k=12)) for _ in range(700)]
+    pieces = packing.pack(spark.createDataFrame(list(enumerate(texts * 2)), "doc_id long, text string"), WORD_BPE, end_id=2, window=128).collect()
+    sequences = [set() for _ in range(1400)]
+    for p in pieces:
+        sequences[p["doc_id"]].add(p["sequence_id"])
+    assert sum(bool(a & b) for a, b in zip(sequences[:700], sequences[700:], strict=True)) > 600
+
+
 def _without_repeats(units: list[list[str]], window: int) -> list[list[str]]:
     seen, kept = set(), []
     for own in units:
