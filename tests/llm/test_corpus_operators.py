@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import zlib
 
 import pytest
@@ -183,6 +184,21 @@ def test_licence_statements(spark, no_docs):
     assert licences.scan_licences(no_docs).count() == 0
 
 
+def test_licence_statements_with_one_edit(spark):
+    rows = []
+    for statement, label in licences.STATEMENTS.items():
+        words = re.findall(r"\w+", statement)
+        for i in range(1, len(words)):
+            rows.append((" ".join(["so", *words[:i], "software", *words[i:], "so"]), label))
+            if words[i].lower() not in licences.TELLING[label].split():
+                rows += [(" ".join([*words[:i], *put, *words[i + 1 :]]), label) for put in ([], ["thing"])]
+    # Made-up mentions of other licences, each one word from a known statement.
+    rows += [(f"Licensed under {name}", "") for name in ("the Artistic License, Version 2.0", "the GNU General Public License, version 2", "the GNU Lesser General Public License, version 3", "a Creative Commons Attribution-ShareAlike 4.0 International License")]
+    found = licences.scan_licences(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows)], "doc_id long, text string"))
+    wrong = [(rows[i], labels) for i, labels in _rows(found, "doc_id", "labels") if labels != rows[i][1]]
+    assert not wrong
+
+
 def test_fingerprints_follow_the_text(spark, docs, no_docs):
     rows = fingerprints.with_next(docs)
     assert _rows(rows, "doc_id", "next_text") == [(i, TEXTS[(i + 1) % len(TEXTS)] or "") for i in range(len(TEXTS))]
