@@ -96,8 +96,9 @@ def test_packing_places_every_id_once(docs, no_docs):
 def test_packing_brings_copies_together(spark):
     rng = random.Random(6)
     words = ["".join(rng.choices("abcdefghijklmnop", k=4)) for _ in range(3000)]
-    texts = ["the of and " + " ".join(rng.choices(words, k=12)) for _ in range(700)]
-    pieces = packing.pack(spark.createDataFrame(list(enumerate(texts * 2)), "doc_id long, text string"), WORD_BPE, end_id=2, window=128).collect()
+    common = " ".join(map(str, range(100, 250)))
+    texts = [f"{common} " + " ".join(rng.choices(words, k=12)) for _ in range(700)]
+    pieces = packing.pack(spark.createDataFrame(list(enumerate(texts * 2)), "doc_id long, text string"), WORD_BPE, end_id=2, window=512).collect()
     sequences = [set() for _ in range(1400)]
     for p in pieces:
         sequences[p["doc_id"]].add(p["sequence_id"])
