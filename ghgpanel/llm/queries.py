@@ -1,6 +1,6 @@
 """Jobs over the corpus tables: each takes ``(spark, folder)``, where the
-folder holds ``documents.parquet``, ``embeddings.parquet`` and
-``labels.parquet``, and returns one row per document, piece or neighbour with
+folder holds ``documents.parquet``, ``embeddings.parquet``, ``benchmark.parquet``
+and ``labels.parquet``, and returns one row per document, piece or neighbour with
 digests of the operators' full output."""
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ghgpanel.llm import byte_bpe, fingerprints, hash_search, licences, line_runs, near_duplicates, packing, quality, repeats, token_table
+from ghgpanel.llm import byte_bpe, fingerprints, hash_search, licences, line_runs, near_duplicates, packing, quality, ranked_search, repeats, simhash, token_table
 from ghgpanel.llm.storage import new_folder, stored
 
 
@@ -105,3 +105,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one, among all others."""
     return hash_search.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def near_fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents whose SimHash fingerprints differ in two bits at most:
+    each document's fingerprint and the least id of its group."""
+    return simhash.near_fingerprints(_table(spark, folder, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that rank highest for the words of each benchmark item."""
+    return ranked_search.best_documents(_table(spark, folder, "benchmark"), _table(spark, folder, "documents"))
