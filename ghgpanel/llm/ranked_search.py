@@ -31,7 +31,7 @@ TERM_BYTES[[*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0
 # the rest.
 OWNER_SHARES = (1 / 64, 1 / 8, 1 / 2)
 BUNDLE_ITEMS = 256
-BLOCK_POSTINGS = 1 << 20
+BLOCK_POSTINGS = 1 << 18
 
 _ASKED = "item_id long, term long, times long, weight long, most long, owner int"
 _BUNDLE = f"bundle int, block int, asked array<struct<{_ASKED.replace(' ', ':').replace(',:', ',')}>>, items array<long>, docs array<long>, scores array<long>"
