@@ -11,7 +11,7 @@ bands of similar set size, and candidates are verified on the sets themselves.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pandas as pd
@@ -52,8 +52,8 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle: int = SHIN
     kinds = stored(sets.where("n_shingles > 0").groupBy("set").agg(F.min("doc_id").alias("least_id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"), *(F.first(c).alias(c) for c in SKETCH)), "set_kinds")
 
     words = texts.mapInArrow(partial(_sketch_words, shingle=shingle, percent=percent), "word long, set long")
-    shared = words.groupBy("word").agg(F.min("set").alias("least"), F.max("set").alias("greatest")).where("least < greatest").select("word")
-    members = stored(words.join(shared, "word").distinct(), "shared_words")
+    in_order = words.repartition("word").sortWithinPartitions("word", "set")
+    members = stored(in_order.mapInArrow(_shared_words, "word long, set long"), "shared_words")
 
     # First compare every set with one partner for each of its words, another
     # one for each word, then what is still in different components: groups of
@@ -154,19 +154,53 @@ def _sets(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.Record
         yield pa.record_batch(columns | dict(zip(SKETCH, np.array(small).T.copy(), strict=True)))
 
 
+def _shared_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of sorted pairs of a word and a set, each once, those whose word another
+    set has too. The last pair waits for the next batch."""
+    word, of, taken = np.zeros(0, np.int64), np.zeros(0, np.int64), False
+    for rows in batches:
+        word, of = np.append(word, np.asarray(rows["word"])), np.append(of, np.asarray(rows["set"]))
+        new = np.concatenate([[True], (np.diff(word) != 0) | (np.diff(of) != 0)]) if len(word) else np.zeros(0, bool)
+        word, of = word[new], of[new]
+        same = np.concatenate([[False], np.diff(word) == 0, [False]])
+        shared = same[:-1] | same[1:]
+        shared[:1] &= not taken  # the pair that waited may be out already
+        taken = len(word) > 0 and bool(same[-2] or (len(word) == 1 and taken))
+        yield pa.record_batch({"word": word[shared], "set": of[shared]})
+        word, of = word[-1:], of[-1:]
+
+
 def _band_floor(band: int) -> int:
     return int(np.ceil(BAND_RATIO**band))
 
 
+@cache
+def _word_counts(band: int, percent: int) -> tuple[int, int]:
+    """How many elements two sets that link within a band differ in at most, and
+    how many sketch words it has beyond those that the pigeonhole needs: enough
+    that even the band's smallest sets fill more words than they may differ in."""
+    differ = 2 * (_band_floor(band + 1) - 1) * (100 - percent) // (100 + percent)
+    if not differ:
+        return 0, 0
+    least = max(1, _band_floor(band) * percent // 100)
+    for spare in range(1 << 30):
+        words = differ + 1 + spare
+        empty = np.exp(-least / words)
+        spread = np.sqrt(max(0.0, words * empty * (1 - (1 + least / words) * empty)))
+        if words * (1 - empty) - 5 * spread > differ or spare > 8 * least:
+            return differ, spare
+
+
 def _sketch_words(batches: Iterator[pa.RecordBatch], shingle: int, percent: int) -> Iterator[pa.RecordBatch]:
     """The words of each text's parity sketch, for the band of its size and,
     where a larger partner may lie there, for the next one.
 
     A sketch word is a long row of bits; the codes of its set bits XORed together
     stand for it, and a shingle's hash is the code of the bit it flips. Words
-    with no bit set are common to many texts: a band has some words more than
-    the pigeonhole needs, and a text with no more empty words than that leaves
-    them out, as it must then share another word with each partner.
+    with no bit set are common to many texts, so a band has spare words beyond
+    those that the pigeonhole needs. Sets that link then share more words than
+    there are spare ones, and if all leave out as many, the last ones in a common
+    order, they still share another. Words with no bit set come last in it.
     """
     for rows in slices(batches):
         keys, sets, counts = [], [], []
@@ -177,15 +211,12 @@ def _sketch_words(batches: Iterator[pa.RecordBatch], shingle: int, percent: int)
             band = next(b for b in range(200) if n < _band_floor(b + 1))
             own = [band, band + 1] if n * 100 >= _band_floor(band + 1) * percent else [band]
             for b in own:
-                differ = 2 * (_band_floor(b + 1) - 1) * (100 - percent) // (100 + percent)
-                spare = differ // 16
+                differ, spare = _word_counts(b, percent)
                 words = np.zeros(differ + 1 + spare, np.uint64)
                 np.bitwise_xor.at(words, (values % np.uint64(len(words))).view(np.int64), values)
                 key = mixed(words ^ mixed(np.arange(len(words), dtype=np.uint64) + np.uint64(b << 40)))
-                if np.count_nonzero(words == 0) <= spare:
-                    key = key[words != 0]
-                keys.append(key)
-                counts.append(len(key))
+                keys.append(key[np.lexsort((key, words == 0))][: differ + 1])
+                counts.append(differ + 1)
                 sets.append(_set_id(values))
         if keys:
             yield pa.record_batch({"word": np.concatenate(keys).view(np.int64), "set": np.repeat(np.array(sets, np.int64), counts)})
