@@ -42,12 +42,12 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR_W
     """
     texts = docs.where("doc_id is not null").select("doc_id", "text")
     blocks = texts.mapInArrow(partial(_blocks, window=window, anchor=anchor), "anchor long, block long, doc_id long, start long, windows int")
-    # Stored, so that both sides of the join are shuffled for it alone and a
-    # frequent anchor's rows can be split over several tasks.
+    # Stored, as are the first places below, so that both sides of a join are
+    # shuffled for it alone and a frequent key's rows can be split over tasks.
     often = stored(blocks.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("anchor"), "repeat_anchors")
     seeds = stored(blocks.join(often, "anchor"), "repeat_seeds")
 
-    first = seeds.groupBy("anchor", "block").agg(F.min(_place()).alias("first"))
+    first = stored(seeds.groupBy("anchor", "block").agg(F.min(_place()).alias("first")), "repeat_firsts")
     seeds = seeds.join(first, ["anchor", "block"])
     later = seeds.where(_place() > F.col("first")).select("doc_id", "start", "windows")
 
@@ -57,7 +57,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR_W
     opened = seeds.where(_place() == F.col("first")).join(varied, "anchor").groupBy("doc_id").agg(_spans().alias("spans"))
     windows = texts.join(opened, "doc_id").mapInArrow(partial(_windows, window=window), "hash long, doc_id long, start long")
     windows = stored(windows, "repeat_windows")
-    first = windows.groupBy("hash").agg(F.min(_place()).alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1")
+    first = stored(windows.groupBy("hash").agg(F.min(_place()).alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1"), "repeat_firsts")
     more = windows.join(first, "hash").where(_place() > F.col("first")).select("doc_id", "start", F.lit(1).alias("windows"))
 
     spans = later.union(more).groupBy("doc_id").agg(_spans().alias("_spans"))
