@@ -41,15 +41,18 @@ def remove_line_runs(docs: DataFrame, run: int = RUN_LINES, lone: int = LONE_BYT
     runs = later.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
     runs = runs.withColumn("group", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
     runs = runs.groupBy("doc_id", "group").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    runs = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("_runs"))
+    runs = runs.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("_runs"))
 
     lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda _, i: ~F.exists("_runs", lambda r: (i >= r["start"]) & (i < r["end"])))
+    # What is kept lies between one run's end and the next one's start.
+    starts = F.concat(F.col("_runs.start"), F.array(F.size("_lines")))
+    ends = F.concat(F.array(F.lit(0)), F.col("_runs.end"))
+    kept = F.flatten(F.zip_with(ends, starts, lambda end, start: F.slice("_lines", end + 1, start - end)))
     removed = F.aggregate("_runs", F.lit(0), lambda n, r: n + r["end"] - r["start"])
-    rows = docs.drop("n_lines", "n_removed", "_runs").join(runs, "doc_id", "left")
+    rows = docs.drop("n_lines", "n_removed", "_runs", "_lines").join(runs, "doc_id", "left").withColumn("_lines", F.when(F.col("_runs").isNotNull(), lines))
     text = F.when(F.col("_runs").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("long")
-    columns = [text.alias(c) if c == "text" else F.col(c) for c in docs.columns if c not in ("n_lines", "n_removed", "_runs")]
+    columns = [text.alias(c) if c == "text" else F.col(c) for c in docs.columns if c not in ("n_lines", "n_removed", "_runs", "_lines")]
     return rows.select(*columns, n_lines.alias("n_lines"), F.coalesce(removed, F.lit(0)).cast("long").alias("n_removed"))
 
 
