@@ -30,6 +30,8 @@ SHARD_TOKENS = 8 << 20
 # Topics, the documents they are learned from, and the length of the vectors
 # that stand for documents.
 TOPICS, SAMPLE_DOCS, DIMENSIONS = 128, 2048, 1024
+# Share of a shard's documents beyond which a term's scores are kept as a row.
+COMMON_SHARE = 1 / 8
 # The usual BM25 constants: how soon repeats of a term saturate, and how much
 # a document's length counts.
 K1, B = 1.2, 0.75
@@ -172,16 +174,26 @@ class Bm25:
         times = np.concatenate([n for _, n in found]).astype(np.float32)
         lengths = np.array([len(ids) for ids in docs], np.float32)
         score = weights[terms] * times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[doc] / mean_length))
+        # Terms that many documents have get a whole row of scores each.
+        common = np.flatnonzero(np.bincount(terms, minlength=len(weights)) > len(docs) * COMMON_SHARE)
+        self.row = np.full(len(weights), -1)
+        self.row[common] = np.arange(len(common))
+        self.rows = np.zeros((len(common), len(docs)), np.float32)
+        row = self.row[terms]
+        self.rows[row[row >= 0], doc[row >= 0]] = score[row >= 0]
+        terms, doc, score = (x[row < 0] for x in (terms, doc, score))
         order = np.argsort(terms, kind="stable")
         self.doc, self.score, self.size = doc[order], score[order], len(docs)
         self.first = np.searchsorted(terms[order], np.arange(len(weights) + 1))
 
     def scores(self, doc: int) -> np.ndarray:
         """BM25 of every document of the shard for one document's terms."""
-        a, b = self.first[self.terms[doc]], self.first[self.terms[doc] + 1]
+        rows = self.row[self.terms[doc]]
+        rare = self.terms[doc][rows < 0]
+        a, b = self.first[rare], self.first[rare + 1]
         ends = np.cumsum(b - a)
-        at = np.repeat(b - ends, b - a) + np.arange(ends[-1])
-        return np.bincount(self.doc[at], self.score[at], self.size)
+        at = np.repeat(b - ends, b - a) + np.arange(ends[-1] if len(ends) else 0)
+        return np.bincount(self.doc[at], self.score[at], self.size) + self.rows[rows[rows >= 0]].sum(0)
 
 
 def _pack_shard(keys: list, docs: list[np.ndarray], weights: np.ndarray, mean_length: float, window: int, sequence: int) -> tuple[int, Iterator[pa.RecordBatch]]:
