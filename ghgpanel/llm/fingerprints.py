@@ -13,10 +13,8 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from ghgpanel.llm.text import slices, span_hashes, text_bytes
@@ -34,68 +32,31 @@ _GEAR = np.random.default_rng(11).integers(0, 1 << 32, 256, np.uint32)
 _CHUNK = np.dtype([("digest", ">u4"), ("length", ">u2")])
 
 
-def with_next(docs: DataFrame) -> DataFrame:
-    """Rows ``doc_id, text, next_text``: each document with the text of the next
-    one in ascending ``doc_id`` order; the first follows the last.
-
-    Rows go to blocks of neighbouring ids, and each block also gets the first
-    document behind it, so no task has to hold or sort the whole table. Rows
-    that share an id follow each other by text; a null id comes first; a null
-    text counts as empty.
-    """
-    spark = docs.sparkSession
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    order = F.coalesce(F.col("doc_id"), F.lit(-(1 << 63)))
-    n = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shares = F.array(*(F.lit(i / n) for i in range(n)))
-    found = docs.agg(F.min(order).alias("least"), F.percentile_approx(order, shares, 100 * n).alias("floors")).first()
-    floors = np.array(sorted({found["least"], *(found["floors"] or [])} - {None}), np.int64)
-
-    @F.pandas_udf("array<int>")
-    def blocks(ids):
-        at = np.searchsorted(floors, ids, "right") - 1
-        first = floors[at] == ids
-        return pd.Series([[b, (b - 1) % len(floors)] if f else [b] for b, f in zip(at.tolist(), first.tolist(), strict=True)])
-
-    placed = docs.withColumn("order", order).select("doc_id", "text", "order", F.posexplode(blocks("order")).alias("guest", "block"))
-    placed = placed.repartition("block").sortWithinPartitions("block", "guest", "order", "text")
-    return placed.mapInArrow(_follow, T.StructType([docs.schema["doc_id"], T.StructField("text", T.StringType()), T.StructField("next_text", T.StringType())]))
-
-
-def _follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pair each row with the next of its block; the guest ends the block."""
-    last, block = None, None
-    for rows in slices(batches):
-        ids, texts, following = [], [], []
-        for key, text, guest, at in zip(rows["doc_id"], rows["text"].to_pylist(), rows["guest"].to_pylist(), rows["block"].to_pylist(), strict=True):
-            if last is not None and block == at:
-                ids.append(last[0])
-                texts.append(last[1])
-                following.append(text)
-            last, block = (None if guest else (key, text)), at
-        yield pa.record_batch({"doc_id": pa.array([k.as_py() for k in ids], rows["doc_id"].type), "text": pa.array(texts, pa.string()), "next_text": pa.array(following, pa.string())})
-
-
-def edited(text: Column, other: Column) -> Column:
-    """``text`` with its last half replaced by as much of the start of ``other``."""
-    half = F.floor(F.char_length(text) / 2).cast("int")
-    return F.concat(F.substring(text, F.lit(1), F.char_length(text) - half), F.substring(other, F.lit(1), half))
-
-
-def add_fingerprints(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
+def add_fingerprints(rows: DataFrame, columns: dict[str, str], compared: dict[str, tuple[str, str]] | None = None) -> DataFrame:
     """Add a fingerprint column for each text column (``columns`` maps the new
     name to the text's). Equal texts have equal fingerprints; a null or empty
     text has an empty one. Hexadecimal: for each distinct chunk in order of its
-    digest, eight digits of digest and four of length."""
-    rows = rows.drop(*columns)
-    return rows.mapInArrow(partial(_fingerprints, columns=columns), T.StructType([*rows.schema, *(T.StructField(c, T.StringType()) for c in columns)]))
+    digest, eight digits of digest and four of length.
+
+    ``compared`` adds the ``likeness`` of two fingerprint columns, given before or
+    added here, under a new name. Other columns stay; those with a new column's
+    name are replaced.
+    """
+    compared = compared or {}
+    rows = rows.drop(*columns, *compared)
+    added = [*(T.StructField(c, T.StringType()) for c in columns), *(T.StructField(c, T.DoubleType()) for c in compared)]
+    return rows.mapInArrow(partial(_fingerprints, columns=columns, compared=compared), T.StructType([*rows.schema, *added]))
 
 
-def _fingerprints(batches: Iterator[pa.RecordBatch], columns: dict[str, str]) -> Iterator[pa.RecordBatch]:
-    for rows in slices(batches, next(iter(columns.values()))):
-        for name, text in columns.items():
-            rows = rows.append_column(name, pa.array(fingerprint(rows[text]), pa.string()))
-        yield rows
+def _fingerprints(batches: Iterator[pa.RecordBatch], columns: dict[str, str], compared: dict[str, tuple[str, str]]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in slices(iter([batch]), max(columns.values(), key=lambda c: batch[c].nbytes)):
+            for name, text in columns.items():
+                rows = rows.append_column(name, pa.array(fingerprint(rows[text]), pa.string()))
+            for name, pair in compared.items():
+                values = [likeness(a or "", b or "") for a, b in zip(*(rows[c].to_pylist() for c in pair), strict=True)]
+                rows = rows.append_column(name, pa.array(values, pa.float64()))
+            yield rows
 
 
 def fingerprint(texts: pa.Array) -> list[str]:
@@ -133,18 +94,9 @@ def fingerprint(texts: pa.Array) -> list[str]:
     return [bytes_[a * size : b * size].hex() for a, b in zip(ends, ends[1:], strict=False)]
 
 
-def likeness(one: Column, other: Column) -> Column:
-    """Share of the length of the longer chunk set that both have: 1 for equal
-    fingerprints, two empty ones included, and 0 without a common chunk."""
-
-    @F.pandas_udf("double")
-    def shared(ones, others):
-        return pd.Series([_shared(a, b) for a, b in zip(ones, others, strict=True)], dtype=float)
-
-    return shared(one, other)
-
-
-def _shared(one: str, other: str) -> float:
+def likeness(one: str, other: str) -> float:
+    """Share of the length of the longer chunk set that both fingerprints have: 1
+    for equal ones, two empty ones included, and 0 without a common chunk."""
     if one == other:
         return 1.0
     a, b = (np.frombuffer(bytes.fromhex(x), _CHUNK) for x in (one, other))

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ghgpanel.llm import byte_bpe, fingerprints, hash_search, licences, line_runs, near_duplicates, packing, quality, ranked_search, repeats, simhash, token_table
+from ghgpanel.llm import byte_bpe, hash_search, licences, line_runs, near_duplicates, packing, quality, ranked_search, repeats, simhash, token_table
 from ghgpanel.llm.storage import new_folder, stored
 
 
@@ -75,23 +75,6 @@ def licence_statements(spark: SparkSession, folder: str) -> DataFrame:
     return licences.scan_licences(_table(spark, folder, "documents"))
 
 
-def fingerprint_likeness(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprint each document and a version whose last half comes from the
-    next document, and say how alike it is to that version and to the next."""
-    rows = fingerprints.with_next(_table(spark, folder, "documents"))
-    rows = rows.withColumn("edited", fingerprints.edited(F.col("text"), F.col("next_text")))
-    rows = fingerprints.add_fingerprints(rows, {"fingerprint": "text", "edited_fingerprint": "edited", "next_fingerprint": "next_text"})
-    return rows.select(
-        "doc_id",
-        F.char_length("text").cast("long").alias("n_chars"),
-        F.sha2("edited", 256).alias("edited_sha256"),
-        "fingerprint",
-        "edited_fingerprint",
-        fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        fingerprints.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
-    )
-
-
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Score the documents' quality with rules learned from two thirds of the
     labelled ones; ``held_out`` marks the rest."""

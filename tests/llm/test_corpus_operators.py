@@ -8,6 +8,7 @@ import random
 import re
 import zlib
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -201,15 +202,22 @@ def test_licence_statements_with_one_edit(spark):
 
 
 def test_fingerprints_follow_the_text(spark, docs, no_docs):
-    rows = fingerprints.with_next(docs)
-    assert _rows(rows, "doc_id", "next_text") == [(i, TEXTS[(i + 1) % len(TEXTS)] or "") for i in range(len(TEXTS))]
     rng = random.Random(8)
     text = " ".join(str(rng.random()) for _ in range(300))
-    pair = spark.createDataFrame([(text, "inserted " + text, "x" * 500)], "a string, b string, c string")
-    marked = fingerprints.add_fingerprints(pair, {"fa": "a", "fb": "b", "fc": "c"})
-    same, shifted, other = marked.select(*(fingerprints.likeness(F.col("fa"), F.col(c)) for c in ("fa", "fb", "fc"))).first()
-    assert same == 1 and shifted > 0.9 and other == 0
-    assert fingerprints.with_next(no_docs).count() == 0
+    pair = spark.createDataFrame([(text, "inserted " + text, "x" * 500, None)], "a string, b string, c string, d string")
+    compared = {"same": ("fa", "fa"), "shifted": ("fa", "fb"), "other": ("fa", "fc"), "none": ("fa", "fd")}
+    found = fingerprints.add_fingerprints(pair, {"fa": "a", "fb": "b", "fc": "c", "fd": "d"}, compared).first()
+    assert found["same"] == 1 and found["shifted"] > 0.9 and found["other"] == found["none"] == 0
+    whole = fingerprints.add_fingerprints(docs, {"source": "text"})
+    assert dict(_rows(whole, "doc_id", "source")) == dict(enumerate(fingerprints.fingerprint(pa.array(TEXTS))))
+    assert fingerprints.add_fingerprints(no_docs, {"f": "text"}).count() == 0
+
+
+def test_likeness_is_the_common_share_of_the_longer_set():
+    chunks = [("0000000a", 16), ("0000000b", 40), ("0000000c", 24), ("0000000d", 60)]
+    one, other = ("".join(f"{d}{n:04x}" for d, n in some) for some in (chunks[:3], chunks[1:]))
+    assert fingerprints.likeness(one, other) == (40 + 24) / (40 + 24 + 60)
+    assert fingerprints.likeness("", "") == 1 and fingerprints.likeness("", one) == 0
 
 
 def test_quality_rules_on_held_out_documents(spark):
