@@ -26,7 +26,7 @@ from ghgpanel.config import (
 )
 from ghgpanel.functions import call_failure_reason, normalized_name, ordering
 from ghgpanel.operators.reshape import pivot_mean, pivot_pick
-from ghgpanel.sinks.files import write_csv_partitions, write_partitions
+from ghgpanel.sinks.files import CSV_OPTIONS, write_csv_partitions, write_partitions
 from ghgpanel.sinks.tables import read_keyed, upsert_keyed
 from ghgpanel.sources import responses as R
 from ghgpanel.sources.tables import read_table
@@ -153,7 +153,7 @@ def _land_panel(
     write_partitions(rejects, f"{root}/rejects", ["run_id"])
     produced = spark.createDataFrame(produced, "_run bigint, _year int")
     stored = T.StructType([*schema.fields, T.StructField("run_id", T.LongType()), T.StructField("year", T.IntegerType())])
-    landed = spark.read.option("header", "true").option("escape", '"').schema(stored).csv(f"{root}/raw")
+    landed = spark.read.options(**CSV_OPTIONS).schema(stored).csv(f"{root}/raw")
     landed = landed.join(produced, landed["run_id"].eqNullSafe(produced["_run"]) & landed["year"].eqNullSafe(produced["_year"]), "left_semi")
     return landed.select(
         F.col("run_id").cast("bigint").alias("run_id"),

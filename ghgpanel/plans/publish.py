@@ -210,7 +210,7 @@ def refresh(
     tables = {}
     for name, path in paths.items():
         if not spark.read.schema("year int").parquet(path).isEmpty():
-            tables[name] = register_table(spark, database, name, path)
+            tables[name] = register_table(spark, database, name, path, {"indicators": fresh_ind, "emissions": fresh_em, "combined": combined}[name].schema)
             if year_views:
                 register_year_views(spark, database, name, both_years)
     return RefreshResult(combined, report, tables)
@@ -259,8 +259,8 @@ def publish_year_tables(spark: SparkSession, source_dir: str, database: str = "g
     em_t = publish_years(em.select(*EMISSION_PANEL_COLUMNS), f"{root}/emissions")
     combined = add_region(combined_panel(ind_t, em_t), read_table(spark, source_dir, "countries"))
     write_clustered_years(combined, f"{root}/combined", ["country", "region"])
-    for name in ("indicators", "emissions", "combined"):
-        register_table(spark, database, name, f"{root}/{name}")
+    for name, panel in {"indicators": ind_t, "emissions": em_t, "combined": combined}.items():
+        register_table(spark, database, name, f"{root}/{name}", panel.schema)
         parts = [r[0] for r in spark.sql(f"SHOW PARTITIONS `{database}`.`{name}`").collect()]
         years = [int(p.split("=", 1)[1]) for p in parts if p.split("=", 1)[1].lstrip("-").isdigit()]
         register_year_views(spark, database, name, years)

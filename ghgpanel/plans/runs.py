@@ -14,7 +14,7 @@ from ghgpanel.operators.clean import coerce_numeric, normalize_columns
 from ghgpanel.operators.combine import join_panels
 from ghgpanel.operators.reshape import with_total_emissions
 from ghgpanel.plans.feeds import emission_panel_per_run, failed_calls, indicator_panel_per_run
-from ghgpanel.sinks.files import distinct_values, is_one_of, publish_years, write_csv_partitions, write_partitions
+from ghgpanel.sinks.files import CSV_OPTIONS, distinct_values, is_one_of, publish_years, write_csv_partitions, write_partitions
 from ghgpanel.sources.raw_files import emission_cells, header_lines, restrict_to
 from ghgpanel.sources.tables import read_table
 
@@ -41,7 +41,7 @@ def _through_csv(panel: DataFrame, responses: DataFrame, endpoint: str, headers:
     years = distinct_values(panel, "year")
     panel.unpersist()
     schema = ", ".join(f"`{c}` string" for c in ("country", *headers.values())) + ", year int"
-    raw = panel.sparkSession.read.schema(schema).csv(f"{root}/raw", header=True, escape='"').filter(is_one_of(F.col("year"), years))
+    raw = panel.sparkSession.read.schema(schema).options(**CSV_OPTIONS).csv(f"{root}/raw").filter(is_one_of(F.col("year"), years))
     # An empty country is read back as NULL; no row was written without one.
     typed = coerce_numeric(normalize_columns(raw)).fillna("", ["country"])
     return publish_years(with_total_emissions(typed), f"{root}/processed")
@@ -89,5 +89,7 @@ def stack_emission_years(spark: SparkSession, source_dir: str) -> DataFrame:
         write_partitions(summed.filter(is_one_of(F.col("file_year"), years)).select("file_year", "country", "year", *measures), path, ["file_year"])
     years = distinct_values(summed, "file_year")
     summed.unpersist()
+    if not years:
+        return spark.createDataFrame([], summed.schema)
     stored = spark.read.schema(summed.schema).parquet(path)
     return stored.filter(is_one_of(F.col("file_year"), years)).select(summed.columns)

@@ -13,6 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# How raw CSV files are written and read. A text may hold line breaks, so a file
+# is read as a whole; each holds one run and year of a panel, which is small.
+CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str] = ("year",), fmt: str = "parquet", **options: str) -> None:
     """Replace the partitions present in ``df`` under ``path``; keep others."""
@@ -67,7 +71,7 @@ def write_csv_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
     out = df.withColumnsRenamed(header_names) if header_names else df
     slots = df.sparkSession.sparkContext.defaultParallelism
     out = out.repartition(slots, *[F.col(c) for c in partition_by])
-    write_partitions(out, path, partition_by, fmt="csv", header="true", escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+    write_partitions(out, path, partition_by, fmt="csv", **CSV_OPTIONS)
 
 
 def replace_output(df: DataFrame, path: str) -> None:

@@ -1,9 +1,8 @@
 """Keyed tables and catalog registration.
 
-A keyed table is a folder of numbered Parquet folders: ``merge-N`` holds the
-rows of the N-th merge and ``base-N`` the table as it was after it. Nothing
-stored is ever changed, so a stop at any point loses nothing: a folder counts
-once Spark has marked it complete, and reading picks each key's winning row.
+A keyed table is a Parquet folder to which each merge appends its rows with the
+number of the merge. Nothing stored is ever changed, so a stop loses nothing, and
+reading picks each key's winning row.
 """
 
 from __future__ import annotations
@@ -12,10 +11,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Merges after which the table is written as a new base, so that a read never
-# has to compare more than these.
-MERGES_PER_BASE = 16
+from ghgpanel.sinks.files import path_exists
 
 
 def upsert_keyed(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[str], order: Sequence[str] = ()) -> None:
@@ -25,60 +23,37 @@ def upsert_keyed(spark: SparkSession, updates: DataFrame, path: str, keys: Seque
     ``order`` (columns stored in the table) the row that is greater in that
     order wins, so applying updates in any order, or twice, gives the same
     table. NULL keys are equal. ``updates`` must hold at most one row per key.
-    One merge may run at a time. Folders before the newest base are no longer
-    read and can be removed by whoever owns the storage.
+    One merge may run at a time. A table grows by each merge's rows; writing what
+    :func:`read_keyed` returns to a new path makes it small again.
     """
-    folders, last = _folders(spark, path)
-    _write(updates, f"{path}/merge-{last + 1}")
-    if len(folders) >= MERGES_PER_BASE:
-        _write(read_keyed(spark, path, keys, order), f"{path}/base-{last + 1}")
+    last = spark.read.parquet(path).agg(F.max("_merge")).first()[0] if path_exists(spark, path) else None
+    updates.withColumn("_merge", F.lit((last or 0) + 1)).write.mode("append").parquet(path)
 
 
 def read_keyed(spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """The keyed table at ``path``: one row per key. Takes the ``keys`` and
     ``order`` that it is merged with."""
-    folders, _ = _folders(spark, path)
-    rows = spark.read.parquet(*folders)
-    if len(folders) == 1:
-        return rows
-    merge = F.regexp_extract(F.col("_metadata.file_path"), r"-(\d+)/[^/]*$", 1).cast("int")
-    rest = [c for c in rows.columns if c not in keys]
-    newest = F.max_by(F.struct(*rest), F.struct(*order, "_merge")).alias("_row")
-    return rows.withColumn("_merge", merge).groupBy(*keys).agg(newest).select(*keys, "_row.*").select(rows.columns)
-
-
-def _write(rows: DataFrame, path: str) -> None:
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-
-
-def _folders(spark: SparkSession, path: str) -> tuple[list[str], int]:
-    """The complete folders that make up the table (the newest base, if any,
-    and the merges after it), and the last number in use."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
-    number = {n: int(n.rpartition("-")[2]) for n in names if n.startswith(("merge-", "base-"))}
-    done = [n for n in number if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{n}/_SUCCESS"))]
-    base = max((number[n] for n in done if n.startswith("base-")), default=-1)
-    parts = [n for n in done if number[n] > base or n == f"base-{base}"]
-    return [f"{path}/{n}" for n in sorted(parts, key=number.get)], max(number.values(), default=-1)
+    rows = spark.read.parquet(path)
+    columns = [c for c in rows.columns if c != "_merge"]
+    newest = F.max_by(F.struct(*(c for c in columns if c not in keys)), F.struct(*order, "_merge")).alias("_row")
+    return rows.groupBy(*keys).agg(newest).select(*keys, "_row.*").select(columns)
 
 
 def ensure_database(spark: SparkSession, database: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
 
-def register_table(spark: SparkSession, database: str, name: str, path: str, partitioned: bool = True) -> str:
-    """Register the Parquet folder ``path`` as external table
-    ``database.name`` (replacing an earlier registration, never the data)
-    and make its year partitions visible. Returns the qualified name."""
+def register_table(spark: SparkSession, database: str, name: str, path: str, schema: T.StructType) -> str:
+    """Register the Parquet folder ``path``, partitioned by year, as external
+    table ``database.name`` (replacing an earlier registration, never the data)
+    and make its partitions visible. The folder may be empty. Returns the
+    qualified name."""
     ensure_database(spark, database)
     qualified = f"`{database}`.`{name}`"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
-    if partitioned:
-        spark.catalog.recoverPartitions(f"{database}.{name}")
+    spark.sql(f"CREATE TABLE {qualified} ({columns}) USING parquet PARTITIONED BY (year) LOCATION '{path}'")
+    spark.catalog.recoverPartitions(f"{database}.{name}")
     return qualified
 
 

@@ -132,20 +132,20 @@ def test_extract_lands_csv_per_run_and_year(spark):
     assert feeds.extract_indicators(spark, SF_SMALL).count() == rows
 
 
-def test_merges_add_rows_and_survive_a_stop(spark, scratch, monkeypatch):
-    monkeypatch.setattr(tables, "MERGES_PER_BASE", 3)
+def test_merges_add_rows_and_survive_a_stop(spark, scratch):
     path = f"{scratch}/keyed"
     schema = "k string, v double"
     upsert_keyed(spark, spark.createDataFrame([("a", 0.0), ("b", 0.0), (None, 0.0)], schema), path, ["k"])
-    first = sorted(p.name for p in Path(f"{path}/merge-0").iterdir())
-    for i in range(1, 7):
-        # What a merge that was stopped half-way leaves: no mark of completion.
-        spark.createDataFrame([("a", -1.0)], schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/merge-{2 * i - 1}")
+    first = {p.name for p in Path(path).iterdir()}
+    for i in range(1, 5):
+        # A merge that stops half-way: one of its tasks writes rows, the other fails.
+        half = spark.createDataFrame([("a", -1.0), ("stop", -1.0)], schema).repartition(2, "k")
+        with pytest.raises(Exception, match="stopped"):
+            upsert_keyed(spark, half.withColumn("v", F.when(F.col("k") == "stop", F.raise_error(F.lit("stopped"))).otherwise(F.col("v"))), path, ["k"])
         upsert_keyed(spark, spark.createDataFrame([("a", float(i)), (None, float(i))], schema), path, ["k"])
         got = sorted(map(tuple, read_keyed(spark, path, ["k"]).collect()), key=repr)
         assert got == sorted([("a", float(i)), ("b", 0.0), (None, float(i))], key=repr)
-    assert sorted(p.name for p in Path(f"{path}/merge-0").iterdir()) == first
-    assert any(p.name.startswith("base-") for p in Path(path).iterdir())
+    assert first - {"_SUCCESS", "._SUCCESS.crc"} <= {p.name for p in Path(path).iterdir()}
 
 
 def test_rows_without_a_key_are_spread_and_kept_by_the_full_join(spark):
