@@ -24,8 +24,12 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # long quoted names.
 _CSV_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
-# The year token of a yearly file name: the last "_" token before ".csv".
-_FILE_YEAR = r"_([^_/]*)\.csv$"
+# The year token of a yearly file name: the last "_" token before ".csv", which
+# the ending of a compressed file may follow.
+_FILE_YEAR = r"_([^_/]*)\.csv(?:\.(?:gz|bz2|zst|lz4|snappy|deflate))?$"
+
+# The year of a file in a partition folder, such as "year=2020/part-0.csv".
+_FOLDER_YEAR = r"(?:^|/)year=([^/]*)/[^/]*\.csv[^/]*$"
 
 
 def _unquote(field: Column) -> Column:
@@ -71,8 +75,10 @@ def text_or_null(cell: Column) -> Column:
 
 def file_year(path: Column) -> Column:
     """Year of a yearly raw file: the last ``_`` token of its name before
-    ``.csv``, as an ``int`` (NULL when it is not a whole number)."""
-    return integer_cell(F.regexp_extract(path, _FILE_YEAR, 1))
+    ``.csv`` or, in a folder named ``year=...``, that folder's, as an ``int``
+    (NULL when it is not a whole number)."""
+    folder = F.regexp_extract(path, _FOLDER_YEAR, 1)
+    return integer_cell(F.when(folder != "", folder).otherwise(F.regexp_extract(path, _FILE_YEAR, 1)))
 
 
 def feed_of(path: Column) -> Column:

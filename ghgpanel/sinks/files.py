@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # How raw CSV files are written and read. A text may hold line breaks, so a file
@@ -38,11 +38,16 @@ def write_year_partitions(df: DataFrame, path: str) -> None:
 def publish_years(df: DataFrame, path: str) -> DataFrame:
     """Replace the ``year`` partitions present in ``df`` and return exactly
     these as stored; years that only earlier runs wrote stay stored but are
-    not returned."""
-    df = df.persist()
-    write_year_partitions(df, path)
-    years = distinct_values(df, "year")
-    df.unpersist()
+    not returned.
+
+    The years are noted while they are written, so ``df`` is computed once. The
+    hint brings a year's rows together and splits large years, so that files
+    follow the size of the data and not the number of tasks.
+    """
+    noted = Observation()
+    seen = df.observe(noted, F.collect_set("year").alias("years"), F.count_if(F.col("year").isNull()).alias("without"))
+    write_year_partitions(seen.hint("rebalance", "year"), path)
+    years = [*noted.get.get("years", []), *([None] if noted.get.get("without") else [])]
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     return stored.filter(is_one_of(F.col("year"), years)).select(df.columns)
 

@@ -20,8 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ghgpanel.functions import is_json_array
+
 Transport = Callable[[str, str], tuple[int, str]]
 
+# Statuses after which a request is sent again; so is one without an answer.
+PASSING_STATUSES = (429, 500, 502, 503, 504)
+ATTEMPTS = 4
+
+PAGE_KEY = ("indicator", "year", "per_page", "page")
+
 
 def fetch_responses(requests: DataFrame, transport: Transport, partitions: int | None = None) -> DataFrame:
     """Add ``status``, ``error``, ``fetched_at`` and ``body`` to each request
@@ -111,3 +119,51 @@ def land_emission_calls(requests: DataFrame, transport: Transport, run_id: int,
         "fetched_at",
         "body",
     )
+
+
+def fetch_all_pages(series: DataFrame, fetch: Callable[[DataFrame], DataFrame], out: str, attempts: int = ATTEMPTS) -> DataFrame:
+    """Request page 1 of each ``indicator, year, per_page`` and every page that an
+    answer reports, until none is missing.
+
+    ``fetch`` takes requests (these columns, ``page`` and ``attempts``, counted
+    from 1) and adds at least ``status`` and ``body``, for instance through
+    :func:`fetch_responses`. Requests without an answer, or with a status that may
+    pass, are sent up to ``attempts`` times. Each round's answers are stored before
+    they are read, so nothing is sent twice because Spark repeats a task.
+
+    Final answers are stored under ``out``: good ones (status 200, a JSON array)
+    in ``landed``, others in ``failed``, which stop nothing. Returns them all, one
+    row for each request, with ``good``. ``out`` must be a new folder.
+    """
+    spark = series.sparkSession
+    waiting = series.select(*PAGE_KEY[:3]).distinct().withColumn("page", F.lit(1)).withColumn("attempts", F.lit(1))
+    known, final, n = waiting.select(*PAGE_KEY), [], 0
+    while True:
+        fetch(waiting).write.parquet(f"{out}/rounds/{n}")
+        answers, n = spark.read.parquet(f"{out}/rounds/{n}"), n + 1
+        if answers.isEmpty():
+            break
+        again = (F.col("status").isNull() | F.col("status").isin(*PASSING_STATUSES)) & (F.col("attempts") < attempts)
+        good = F.coalesce(F.col("status") == 200, F.lit(False)) & is_json_array(F.col("body"))
+        final.append(answers.where(~again).withColumn("good", good))
+        # A number in quotes is no page count.
+        pages = F.regexp_extract(F.get_json_object("body", "$[0]"), r'"pages":([0-9]+)[,}]', 1).try_cast("int")
+        told = final[-1].where("good").select(*PAGE_KEY[:3], pages.alias("pages")).where("pages > 1")
+        told = told.select(*PAGE_KEY[:3], F.explode(F.sequence(F.lit(2), "pages")).alias("page")).distinct()
+        new = _without(told, known)
+        known = known.union(new)
+        retried = answers.where(again).select(*PAGE_KEY, (F.col("attempts") + 1).alias("attempts"))
+        waiting = retried.union(new.withColumn("attempts", F.lit(1)))
+    done = final[0] if final else answers.withColumn("good", F.lit(False))
+    for more in final[1:]:
+        done = done.union(more)
+    for name, condition in (("landed", F.col("good")), ("failed", ~F.col("good"))):
+        done.where(condition).drop("good").write.parquet(f"{out}/{name}")
+    return done
+
+
+def _without(requests: DataFrame, known: DataFrame) -> DataFrame:
+    """The requests that are not known yet; nulls equal nulls."""
+    known = known.toDF(*(f"_{c}" for c in PAGE_KEY))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in PAGE_KEY]
+    return requests.join(known, same, "left_anti")
