@@ -8,6 +8,7 @@ from ghgpanel.functions.columns import (
     numeric_cell,
     integer_cell,
     bigint_cell,
+    exact_sum,
     text_or_null,
     file_year,
     feed_of,
@@ -24,6 +25,7 @@ __all__ = [
     "numeric_cell",
     "integer_cell",
     "bigint_cell",
+    "exact_sum",
     "text_or_null",
     "file_year",
     "feed_of",

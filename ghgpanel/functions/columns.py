@@ -68,6 +68,19 @@ def bigint_cell(cell: Column) -> Column:
     return F.when(cell.rlike(INTEGER_PATTERN), cell.try_cast("bigint"))
 
 
+def exact_sum(number: Column) -> Column:
+    """Sum of doubles that is the same for every order and partitioning of the
+    rows, NULL when there is none.
+
+    Numbers below 1e12 are added as decimals of 16 places, which is without
+    rounding for numbers written with up to that many. Larger ones, which no
+    measure in tonnes reaches, are added as doubles.
+    """
+    fixed = number.try_cast("decimal(28,16)")
+    small, large = F.sum(fixed).cast("double"), F.sum(F.when(fixed.isNull(), number))
+    return F.when(large.isNull(), small).otherwise(F.coalesce(small, F.lit(0.0)) + large)
+
+
 def text_or_null(cell: Column) -> Column:
     """The cell text unchanged, NULL when it is empty or missing."""
     return F.when(cell != "", cell)

@@ -25,7 +25,7 @@ from ghgpanel.config import (
     RAW_EMISSION_MEASURES,
     output_root,
 )
-from ghgpanel.functions import bigint_cell, integer_cell, numeric_cell, text_or_null
+from ghgpanel.functions import bigint_cell, exact_sum, integer_cell, numeric_cell, text_or_null
 from ghgpanel.operators.reshape import energy_percent
 from ghgpanel.sinks.files import publish_years
 from ghgpanel.sources.raw_files import emission_cells, header_names_in_use, indicator_cells
@@ -100,7 +100,8 @@ def emission_panel(raw_lines: DataFrame) -> DataFrame:
     files, year from the file name, NULL country a group of its own.
 
     Each measure is the sum of its numeric cells (repeated lines counted each
-    time; NULL when there is none); ``energy_percent = energy / total * 100``.
+    time; NULL when there is none) and doesn't depend on the order of the lines;
+    ``energy_percent = energy / total * 100``.
     The aggregation combines map-side before its shuffle, so a country with a
     large share of the lines costs one partial row per task.
     """
@@ -110,7 +111,7 @@ def emission_panel(raw_lines: DataFrame) -> DataFrame:
         F.col("file_year").alias("year"),
         *[numeric_cell(F.col(m)).alias(m) for m in EMISSION_MEASURES],
     )
-    summed = typed.groupBy("country", "year").agg(*[F.sum(m).alias(m) for m in EMISSION_MEASURES])
+    summed = typed.groupBy("country", "year").agg(*[exact_sum(F.col(m)).alias(m) for m in EMISSION_MEASURES])
     return summed.withColumn("energy_percent", energy_percent(F.col("energy"), F.col("total")))
 
 
@@ -131,7 +132,7 @@ def emission_measures_per_file(raw_lines: DataFrame) -> DataFrame:
         *[F.col(f"has_{m}") for m in RAW_EMISSION_MEASURES],
     ).filter(F.col("country").isNotNull() & F.col("year").isNotNull())
     aggs = [
-        F.when(F.max(f"has_{m}"), F.coalesce(F.sum(m), F.lit(0.0))).alias(m) for m in RAW_EMISSION_MEASURES
+        F.when(F.max(f"has_{m}"), F.coalesce(exact_sum(F.col(m)), F.lit(0.0))).alias(m) for m in RAW_EMISSION_MEASURES
     ]
     return typed.groupBy("path", "country", "year").agg(*aggs)
 

@@ -9,6 +9,8 @@ the same tables. The catalog tables sit over those folders.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,15 +31,16 @@ from ghgpanel.sinks.files import (
     distinct_values,
     is_one_of,
     publish_years,
-    read_partitioned,
-    replace_output,
     write_clustered_years,
 )
-from ghgpanel.sinks.tables import register_table, register_year_views
+from ghgpanel.sinks.tables import register_table, register_year_views, replace_output
 from ghgpanel.sources import responses as R
 from ghgpanel.sources.raw_files import data_lines
 from ghgpanel.sources.tables import read_table
 
+# Requests of up to this many years let scans skip the files of other years.
+MOST_SKIPPING_YEARS = 10
+
 QUALITY_CHECKS = (
     "indicators_null_key",
     "indicators_duplicate_key",
@@ -63,23 +66,19 @@ def combined_panel(indicators: DataFrame, emissions: DataFrame) -> DataFrame:
     return join_panels(indicators, emissions, "inner").select(*COMBINED_COLUMNS)
 
 
-def combine_matched(spark: SparkSession, source_dir: str) -> DataFrame:
+def combine_matched(spark: SparkSession, source_dir: str, database: str = "ghgpanel_combined") -> DataFrame:
     """Join the indicator and emission panels on the keys both have and
-    replace the combined Parquet output with the result."""
+    replace the combined output, table ``matched``, with the result."""
     ind, em = _panels(spark, source_dir)
-    path = _out(spark, source_dir, "combine_matched")
-    replace_output(combined_panel(ind, em), path)
-    return read_partitioned(spark, path, COMBINED_COLUMNS)
+    return replace_output(combined_panel(ind, em), _out(spark, source_dir, "combine_matched"), database, "matched")
 
 
-def combine_all_years(spark: SparkSession, source_dir: str) -> DataFrame:
+def combine_all_years(spark: SparkSession, source_dir: str, database: str = "ghgpanel_combined") -> DataFrame:
     """Full outer join of the two panels over all years, keeping every key
     of either side (an empty side is ignored; both empty fails), replacing
-    the combined output whole."""
+    the combined output, table ``all_years``, whole."""
     ind, em = _panels(spark, source_dir)
-    path = _out(spark, source_dir, "combine_all_years")
-    replace_output(join_available(ind, em), path)
-    df = spark.read.parquet(path)
+    df = replace_output(join_available(ind, em), _out(spark, source_dir, "combine_all_years"), database, "all_years")
     return df.select(*[F.col(c) if c in df.columns else F.lit(None).cast("double").alias(c) for c in COMBINED_COLUMNS])
 
 
@@ -133,12 +132,17 @@ def _years_with_data(raw_lines: DataFrame, marker: str) -> DataFrame:
     return lines.select(file_year(F.col("path")).alias("year")).filter(F.col("year").isNotNull()).distinct()
 
 
-def _files_of_years(raw_lines: DataFrame, years: DataFrame) -> DataFrame:
-    """The lines of the files named for ``years``. Their paths (a few files a
-    year) are found first, from the path column alone, so that the scans which
-    follow can skip the row groups of all other files."""
-    paths = raw_lines.select("path").distinct().withColumn("year", file_year(F.col("path")))
-    return raw_lines.filter(is_one_of(F.col("path"), distinct_values(paths.join(years, "year", "left_semi"), "path")))
+def lines_of_years(raw_lines: DataFrame, years: list[int]) -> DataFrame:
+    """The lines of the files named for ``years``.
+
+    A path of a year holds its digits. For a short list that condition reaches
+    the Parquet scan, which skips row groups whose dictionary of paths has none of
+    them. A long list would skip little and cost time on every line.
+    """
+    lines = raw_lines.filter(file_year(F.col("path")).isin(years))
+    if 0 < len(years) <= MOST_SKIPPING_YEARS:
+        lines = lines.filter(reduce(or_, (F.col("path").contains(str(abs(y))) for y in years)))
+    return lines
 
 
 def refresh_plan_of(raw_lines: DataFrame, raw_objects: DataFrame, years: DataFrame) -> DataFrame:
@@ -190,7 +194,7 @@ def refresh(
     (their stored year, if any, is left as it was and is therefore stale).
     """
     wanted = requested_years(spark, years)
-    raw = _files_of_years(read_table(spark, source_dir, "raw_lines"), wanted)
+    raw = lines_of_years(read_table(spark, source_dir, "raw_lines"), [r["year"] for r in wanted.collect()])
     plan = refresh_plan_of(raw, read_table(spark, source_dir, "raw_objects"), wanted)
     # One row per requested year: a small report, safe to bring to the driver.
     rows = plan.collect()

@@ -79,11 +79,6 @@ def write_csv_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
     write_partitions(out, path, partition_by, fmt="csv", **CSV_OPTIONS)
 
 
-def replace_output(df: DataFrame, path: str) -> None:
-    """Replace the whole output folder with ``df`` (Parquet)."""
-    df.write.mode("overwrite").parquet(path)
-
-
 def write_clustered_years(df: DataFrame, path: str, cluster_by: Sequence[str]) -> None:
     """Year-partitioned Parquet whose files are sorted by ``cluster_by``
     within each year.
@@ -104,11 +99,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
-
-
-def read_partitioned(spark: SparkSession, path: str, columns: Sequence[str], types: dict[str, str] | None = None) -> DataFrame:
-    """Read a year-partitioned Parquet output back with ``columns`` in order
-    (the partition column comes back as ``int``)."""
-    df = spark.read.parquet(path)
-    types = {"year": "int", **(types or {})}
-    return df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in columns])

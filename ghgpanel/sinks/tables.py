@@ -8,6 +8,7 @@ reading picks each key's winning row.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,21 @@ def ensure_database(spark: SparkSession, database: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
 
+def replace_output(df: DataFrame, path: str, database: str, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under ``path``, then let the view
+    ``database.name`` show it; returns what is stored.
+
+    Until then the view shows the last output, so a job that stops in mid-write
+    loses nothing. Folders of earlier runs stay, since queries may still read them.
+    """
+    folder = f"{path}/{uuid4().hex}"
+    df.write.parquet(folder)
+    spark = df.sparkSession
+    ensure_database(spark, database)
+    spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT * FROM parquet.`{folder}`")
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def register_table(spark: SparkSession, database: str, name: str, path: str, schema: T.StructType) -> str:
     """Register the Parquet folder ``path``, partitioned by year, as external
     table ``database.name`` (replacing an earlier registration, never the data)
