@@ -10,13 +10,13 @@ import os
 import duckdb
 import pytest
 
-from ghgpanel.plans import analytics, feeds, files, history, panels, publish, trends
+from ghgpanel.plans import analytics, feeds, files, history, loads, panels, publish, trends
 from ghgpanel.plans.oracle import oracle_queries
 from ghgpanel.sources.tables import LANDING_TABLES
 
 from .conftest import ODD, SF_MEDIUM
 
-MODULES = (analytics, feeds, files, history, panels, publish, trends)
+MODULES = (analytics, feeds, files, history, loads, panels, publish, trends)
 SQL = oracle_queries()
 
 
