@@ -10,8 +10,8 @@ new landings. Results land in sinks that are safe to replay:
 - keyed results are merged with :func:`ghgpanel.sinks.tables.upsert_keyed`,
   where the newer row (or the fuller aggregate) wins, so a replayed batch
   changes nothing;
-- per-batch partial sums are written to their own ``batch_id`` partition,
-  which a replay overwrites with the same rows.
+- per-batch partial sums and newest values are written to their own
+  ``batch_id`` partition, which a replay overwrites with the same rows.
 
 Repeated landings of a call are dropped with streaming deduplication on
 ``fetch_id`` (no watermark, so a late copy is still recognised; the state
@@ -20,18 +20,23 @@ holds one key per call).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ghgpanel.config import (
+    CORE_COLUMNS,
+    CORE_INDICATORS,
     EMISSION_FILE_PREFIX,
     EMISSION_MEASURES,
     EMISSION_PANEL_COLUMNS,
     EMISSIONS_FEED,
+    FEED_GASES,
     INDICATORS_FEED,
+    KEY,
     checkpoint_root,
     output_root,
 )
+from ghgpanel.functions import normalized_name
 from ghgpanel.operators.reshape import energy_percent
 from ghgpanel.plans.feeds import INDICATOR_VALUE_KEY, ITEM_ORDER, latest_indicator_rows
 from ghgpanel.plans.panels import emission_panel
@@ -198,3 +203,43 @@ def stream_response_status_counts(spark: SparkSession, source_dir: str) -> DataF
 
     _run(counts.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", ckpt))
     return read_keyed(spark, table, ["feed", "window_start"]).select("feed", "window_start", "calls", "failures")
+
+
+# ------------------------------------------------------------ combined panel
+
+def feed_values(indicator_calls: DataFrame, emission_calls: DataFrame) -> DataFrame:
+    """Usable values of both feeds as rows ``country, year, metric, newest``.
+    ``metric`` is a core indicator's column or a gas; ``newest`` is the value
+    behind its place in the arrival order, so that the greatest one is current."""
+    observations = R.valid(R.indicator_items(indicator_calls, once=False)).filter(F.col("indicator").isin(*CORE_INDICATORS))
+    entries = R.emission_entries(emission_calls, once=False).filter(F.col("gas").isin(*FEED_GASES))
+    entries = entries.filter(F.col("country").isNotNull() & F.col("value").isNotNull())
+
+    def rows(values: DataFrame, metric: Column) -> DataFrame:
+        return values.select(*KEY, metric.alias("metric"), F.struct(*ITEM_ORDER, "value").alias("newest"))
+
+    return rows(observations, normalized_name(F.col("indicator"))).unionByName(rows(entries, F.col("gas")))
+
+
+def stream_combined_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One current row per country and year with the newest value of each core
+    indicator and gas, kept up as calls of both feeds land.
+
+    Every micro-batch adds one row for each key it touches, in a partition of its
+    own that a replay overwrites. The panel takes each column's newest value over
+    all batches, so neither the order of arrival nor a repeated call changes it.
+    """
+    sink, ckpt = stream_paths(spark, source_dir, "stream_combined_panel")
+    table, metrics = f"{sink}/table", (*CORE_COLUMNS, *FEED_GASES)
+    values = feed_values(stream_table(spark, source_dir, "indicator_responses"), stream_table(spark, source_dir, "emission_responses"))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.groupBy(*KEY).agg(*(F.max(F.when(F.col("metric") == m, F.col("newest"))).alias(m) for m in metrics))
+        write_partitions(rows.withColumn("batch_id", F.lit(batch_id)), table, ["batch_id"])
+
+    _run(values.writeStream.foreachBatch(merge).option("checkpointLocation", ckpt))
+    newest = values.schema["newest"].dataType.simpleString()
+    schema = "country string, year int, " + ", ".join(f"{m} {newest}" for m in metrics) + ", batch_id bigint"
+    stored = spark.read.schema(schema).parquet(table) if path_exists(spark, table) else spark.createDataFrame([], schema)
+    panel = stored.groupBy(*KEY).agg(*(F.max(m)["value"].alias(m) for m in metrics))
+    return panel.select(*KEY, *CORE_COLUMNS, (F.col("sp_pop_totl") * F.col("en_atm_co2e_pc")).alias("total_emissions"), *FEED_GASES)

@@ -13,10 +13,11 @@ import pytest
 from ghgpanel.plans import analytics, feeds, files, history, loads, panels, publish, trends
 from ghgpanel.plans.oracle import oracle_queries
 from ghgpanel.sources.tables import LANDING_TABLES
+from ghgpanel.streaming import ingest
 
 from .conftest import ODD, SF_MEDIUM
 
-MODULES = (analytics, feeds, files, history, loads, panels, publish, trends)
+MODULES = (analytics, feeds, files, history, ingest, loads, panels, publish, trends)
 SQL = oracle_queries()
 
 

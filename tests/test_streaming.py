@@ -3,6 +3,8 @@ a rerun (a restart from the checkpoint) changes nothing."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from ghgpanel.plans import feeds, panels
 from ghgpanel.streaming import ingest
 from ghgpanel.sources.tables import read_table
@@ -69,3 +71,40 @@ def test_stream_emission_files_header_after_data(spark, tmp_path):
     assert got["BBB"][2] == 2.0
     again = {r[0]: r for r in rows(stream_emission_files(spark, str(landing)))}
     assert again == got
+
+
+def test_stream_combined_panel_in_any_order(spark, tmp_path):
+    """Calls landed in steps, late and repeated ones among them (bodies made up
+    for the test), end in the same panel as all calls at once."""
+    ind = "fetch_id string, run_id long, endpoint string, indicator string, year int, status int, body string, fetched_at timestamp"
+    em = "fetch_id string, run_id long, endpoint string, year int, status int, body string, fetched_at timestamp"
+
+    def item(i, day, code, value):
+        body = '[{}, [{"countryiso3code": "AAA", "value": %s}]]' % value
+        return ("indicator_responses", ind, (f"i{i}", 1, "indicator", code, 2020, 200, body, dt.datetime(2025, 1, day)))
+
+    def record(i, day, country, gases):
+        body = '[{"country": "%s", "emissions": %s}]' % (country, gases)
+        return ("emission_responses", em, (f"e{i}", 1, "country/emissions", 2020, 200, body, dt.datetime(2025, 1, day)))
+
+    calls = [
+        item(1, 5, "SP.POP.TOTL", 10),
+        record(1, 5, "AAA", '{"co2": 7, "ch4": 1}'),
+        item(2, 3, "SP.POP.TOTL", 99),
+        item(3, 6, "EN.ATM.CO2E.PC", 2),
+        item(1, 5, "SP.POP.TOTL", 10),
+        record(2, 6, "AAA", '{"co2": 8, "ch4": null}'),
+        record(3, 4, "BBB", '{"n2o": 3, "other": 5}'),
+        record(4, 4, "AAA", '{"co2": 1}'),
+    ]
+    expected = {"AAA": (10.0, 2.0, 20.0, 8.0, 1.0, None), "BBB": (None, None, None, None, None, 3.0)}
+    for name, steps in {"forward": [calls[:2], calls[2:5], calls[5:]], "backward": [calls[4:], calls[:4]]}.items():
+        folder = str(tmp_path / name)
+        for schema, table in ((ind, "indicator_responses"), (em, "emission_responses")):
+            spark.createDataFrame([], schema).write.parquet(f"{folder}/{table}.parquet")
+        for step in steps:
+            for table, schema, row in step:
+                spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(f"{folder}/{table}.parquet")
+            panel = ingest.stream_combined_panel(spark, folder)
+        found = panel.select("country", "sp_pop_totl", "en_atm_co2e_pc", "total_emissions", "co2", "ch4", "n2o").collect()
+        assert {r[0]: tuple(r[1:]) for r in found} == expected
