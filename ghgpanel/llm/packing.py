@@ -32,6 +32,9 @@ SHARD_TOKENS = 8 << 20
 TOPICS, SAMPLE_DOCS, DIMENSIONS = 128, 2048, 1024
 # Share of a shard's documents beyond which a term's scores are kept as a row.
 COMMON_SHARE = 1 / 8
+# Used documents leave the index when fewer than this share of it is unused.
+KEPT_SHARE = 7 / 8
+FIRST_RANKED = 32
 # The usual BM25 constants: how soon repeats of a term saturate, and how much
 # a document's length counts.
 K1, B = 1.2, 0.75
@@ -183,17 +186,37 @@ class Bm25:
         self.rows[row[row >= 0], doc[row >= 0]] = score[row >= 0]
         terms, doc, score = (x[row < 0] for x in (terms, doc, score))
         order = np.argsort(terms, kind="stable")
-        self.doc, self.score, self.size = doc[order], score[order], len(docs)
+        self.doc, self.score, self.open = doc[order], score[order], np.arange(len(docs))
         self.first = np.searchsorted(terms[order], np.arange(len(weights) + 1))
 
     def scores(self, doc: int) -> np.ndarray:
-        """BM25 of every document of the shard for one document's terms."""
+        """BM25 of the documents in ``self.open`` for one document's terms."""
         rows = self.row[self.terms[doc]]
         rare = self.terms[doc][rows < 0]
         a, b = self.first[rare], self.first[rare + 1]
         ends = np.cumsum(b - a)
         at = np.repeat(b - ends, b - a) + np.arange(ends[-1] if len(ends) else 0)
-        return np.bincount(self.doc[at], self.score[at], self.size) + self.rows[rows[rows >= 0]].sum(0)
+        return np.bincount(self.doc[at], self.score[at], len(self.open)) + self.rows[rows[rows >= 0]].sum(0)
+
+    def keep(self, unused: np.ndarray) -> None:
+        """Drop the documents of ``self.open`` that are not marked as unused."""
+        self.open, self.rows = self.open[unused], np.ascontiguousarray(self.rows[:, unused])
+        kept = unused[self.doc]
+        self.first = np.concatenate([[0], np.cumsum(kept)])[self.first]
+        self.doc, self.score = (np.cumsum(unused) - 1)[self.doc[kept]], self.score[kept]
+
+    def ranked(self, doc: int, left: np.ndarray) -> Iterator[int]:
+        """The documents of which some is left, best scores first, ties in order.
+        Few are asked for as a rule, so the best ones are sorted first."""
+        unused = left[self.open] > 0
+        if np.count_nonzero(unused) < KEPT_SHARE * len(unused):
+            self.keep(unused)
+            unused = unused[unused]
+        score = np.where(unused, self.scores(doc), -1)
+        if len(score) > 4 * FIRST_RANKED:
+            best = np.flatnonzero(score > np.partition(score, -FIRST_RANKED)[-FIRST_RANKED])
+            yield from self.open[best[np.argsort(-score[best], kind="stable")]].tolist()
+        yield from self.open[np.argsort(-score, kind="stable")].tolist()
 
 
 def _pack_shard(keys: list, docs: list[np.ndarray], weights: np.ndarray, mean_length: float, window: int, sequence: int) -> tuple[int, Iterator[pa.RecordBatch]]:
@@ -219,8 +242,7 @@ def _pack_shard(keys: list, docs: list[np.ndarray], weights: np.ndarray, mean_le
             while room:
                 doc = next(near, None)
                 if doc is None and not ranked:
-                    score = np.where(left > 0, index.scores(seed), -1)
-                    near, ranked = iter(np.argsort(-score, kind="stable")), True
+                    near, ranked = index.ranked(seed, left), True
                     continue
                 if doc is None:
                     break

@@ -60,6 +60,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return held[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def translated(data: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """``table[data]`` for bytes and a table of 256 bytes, without wide indices."""
+    return np.frombuffer(data.tobytes().translate(table.tobytes()), np.uint8)
+
+
 def find_words(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> Words:
     """Runs of bytes marked in ``inside`` (one flag per byte); no run crosses
     from one text to the next."""

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from ghgpanel.llm.text import LOWER, WHITE_SPACE, find_words, span_hashes, text_bytes
+from ghgpanel.llm.text import LOWER, WHITE_SPACE, find_words, span_hashes, text_bytes, translated
 
 # White space is 0. ASCII letters and digits (1) are always split from ASCII
 # punctuation (2); apostrophes and other characters (3) may join either.
@@ -71,15 +71,15 @@ class WordEncoder:
         A missing text has none."""
         data, bounds = text_bytes(texts)
         if self.lower:
-            data = LOWER[data]
-        kind = _KIND[data]
+            data = translated(data, LOWER)
+        kind = translated(data, _KIND)
         inside = kind > 0
         words = find_words(data, bounds, inside)
         turns = np.flatnonzero((kind[1:] ^ kind[:-1]) == 3) + 1  # letters beside punctuation
         turns = np.setdiff1d(turns, words.start, assume_unique=True)
         start, end = np.sort(np.concatenate([words.start, turns])), np.sort(np.concatenate([words.end, turns]))
         coded = pa.array(span_hashes(data, start, end)).dictionary_encode()
-        keys, codes = coded.dictionary.to_pylist(), np.asarray(coded.indices)
+        keys, codes = np.asarray(coded.dictionary).tolist(), np.asarray(coded.indices)
         if len(self.slots) > KNOWN_UNITS:
             self._forget()
         slots = np.fromiter(map(self.slots.get, keys, repeat(-1)), np.int64, len(keys))
