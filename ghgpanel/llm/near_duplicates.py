@@ -32,6 +32,8 @@ BAND_RATIO = 1.5
 # Longs of the small sketch that rejects unlike candidates within a join.
 SKETCH_LONGS = 8
 SKETCH = [f"bits{i}" for i in range(SKETCH_LONGS)]
+# A word is crowded if more sets have it.
+CROWD = 100
 # Sets are sent to every executor up to this size, and joined by key beyond it.
 BROADCAST_BYTES = 16 << 20
 
@@ -55,21 +57,24 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle: int = SHIN
     in_order = words.repartition("word").sortWithinPartitions("word", "set")
     members = stored(in_order.mapInArrow(_shared_words, "word long, set long"), "shared_words")
 
-    # First compare every set with one partner for each of its words, another
-    # one for each word, then what is still in different components: groups of
-    # like texts are not paired off.
-    partner = members.groupBy("word").agg(F.min_by("set", F.xxhash64("word", "set")).alias("partner"))
+    # First compare every set with two partners for each of its words, any one
+    # and the one with the fewest shingles of its own, such as the text that
+    # others are edited from; then what is still in different components: groups
+    # of like texts are not paired off.
+    own = stored(_own_shingles(members, texts, kinds, shingle), "own_shingles")
+    partners = F.array(F.min_by("set", F.xxhash64("word", "set")), F.min_by("set", F.struct("own", "set")))
+    partner = members.join(own, "set", "left").groupBy("word").agg(partners.alias("partners")).select("word", F.explode("partners").alias("partner"))
     pairs = members.join(partner, "word").where("partner <> set").select(F.least("partner", "set").alias("a"), F.greatest("partner", "set").alias("b"))
     pairs = _alike(pairs.distinct(), kinds, percent)
     links = _verified(pairs, texts, kinds, shingle, percent)
     found = components(links)
 
     placed = members.join(found, members["set"] == found["id"], "left").select("word", "set", F.coalesce("component", "set").alias("component"))
-    mixed_words = placed.groupBy("word").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("word")
-    placed = stored(placed.join(mixed_words, "word").join(kinds.drop("least_id", "sketch"), "set"), "open_words")
-    left, right = (placed.select("word", *(F.col(c).alias(f"{c}_{side}") for c in placed.columns if c != "word")) for side in "ab")
-    apart = (F.col("component_a") < F.col("component_b")) & _may_link(percent)
-    pairs = left.join(right, (left["word"] == right["word"]) & apart).select(F.col("set_a").alias("a"), F.col("set_b").alias("b")).distinct()
+    mixed_words = placed.groupBy("word").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count(F.lit(1)).alias("sets")).where("x < y").select("word", "sets")
+    placed = placed.join(mixed_words, "word").join(kinds.drop("least_id", "sketch"), "set").join(own, "set", "left")
+    shared = F.when(F.col("sets") > CROWD, F.col("n") - F.coalesce("own", F.lit(0))).otherwise(F.col("n"))
+    placed = stored(placed.withColumn("shared", shared).drop("sets", "own"), "open_words")
+    pairs = _apart(placed, percent)
     found = components(links.union(_verified(pairs, texts, kinds, shingle, percent)))
 
     kinds = kinds.select("set", "least_id").join(found.withColumnRenamed("id", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
@@ -80,6 +85,45 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle: int = SHIN
     return rows.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), own).alias("component_id"))
 
 
+def _own_shingles(members: DataFrame, texts: DataFrame, kinds: DataFrame, shingle: int) -> DataFrame:
+    """Rows ``set, own`` for the sets of crowded words: how many shingles a set
+    has that no other of them has."""
+    crowded = members.groupBy("word").count().where(F.col("count") > CROWD).select("word")
+    chosen = members.join(crowded, "word").select("set").distinct()
+    elements = _sets_of(chosen, texts, kinds, shingle).select("set", F.explode("shingles").alias("element"))
+    single = elements.groupBy("element").agg(F.min("set").alias("set"), F.max("set").alias("last"))
+    counts = single.select("set", (F.col("set") == F.col("last")).cast("long").alias("own"))
+    return counts.where("own = 1").groupBy("set").agg(F.sum("own").alias("own")).join(chosen, "set", "right").select("set", F.coalesce("own", F.lit(0)).alias("own"))
+
+
+def _sets_of(chosen: DataFrame, texts: DataFrame, kinds: DataFrame, shingle: int) -> DataFrame:
+    """Rows ``set, shingles`` for each ``set`` of ``chosen``, from one text each."""
+    ids = chosen.join(kinds, "set").select(F.col("least_id").alias("doc_id"))
+    return texts.join(ids, "doc_id").mapInArrow(partial(_shingles, shingle=shingle), "set long, shingles array<long>")
+
+
+def _apart(placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of sets that have a word in common, lie in different
+    components and may link.
+
+    Many edited copies of one text have the same words, and comparing all of
+    them takes time that grows with the square of their number. So the sets of a
+    word's largest component are only compared with those outside it, and a set
+    only with those of the sizes it can link with: shingles of its own are never
+    common, so it may have too many of them for all sizes there.
+    """
+    largest = placed.groupBy("word", "component").count().groupBy("word").agg(F.max_by("component", "count").alias("largest"))
+    others = placed.join(largest, "word").where("component <> largest")
+    sizes = placed.groupBy("word", F.col("n").alias("n_b")).agg(F.max("shared").alias("most"))
+    common = F.least("shared", "most") * (100 + percent) >= (F.col("n") + F.col("n_b")) * percent
+    left = others.join(sizes, "word").where(common)
+    left = left.select("word", "n_b", *(F.col(c).alias(f"{c}_a") for c in ("set", "component", "n", *SKETCH)))
+    right = placed.select("word", F.col("n").alias("n_b"), *(F.col(c).alias(f"{c}_b") for c in ("set", "component", "shared", *SKETCH)))
+    enough = F.col("shared_b") * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
+    pairs = left.join(right, ["word", "n_b"]).where((F.col("component_a") != F.col("component_b")) & enough & _may_link(percent))
+    return pairs.select(F.least("set_a", "set_b").alias("a"), F.greatest("set_a", "set_b").alias("b")).distinct()
+
+
 def _may_link(percent: int) -> Column:
     """Whether sizes and small sketches of sets a and b allow a link."""
     a, b = F.col("n_a"), F.col("n_b")

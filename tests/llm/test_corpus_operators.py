@@ -173,6 +173,31 @@ def test_near_duplicates(docs, no_docs):
     assert near_duplicates.near_duplicates(no_docs).count() == 0
 
 
+def test_near_duplicates_among_many_edited_copies(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CROWD", 3)
+    rng = random.Random(5)
+    texts = []
+    for i in range(60):  # a made-up text with one to four words changed
+        words = [f"w{k}" for k in range(90)]
+        for k in range(rng.randint(1, 4)):
+            words[rng.randrange(90)] = f"edit{i}-{k}"
+        texts.append(" ".join(words[: rng.choice([90, 90, 85])]))
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    group = list(range(len(sets)))
+    for a, one in enumerate(sets):
+        for b, other in enumerate(sets[:a]):
+            if 100 * len(one & other) >= 80 * len(one | other):
+                group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert 1 < len(set(group)) < 60 and [r[2] for r in _rows(found, "doc_id", "n_shingles", "component_id")] == group
+
+
+def test_sets_with_too_many_shingles_of_their_own_are_not_compared(spark):
+    bits = [f"0L AS {c}" for c in near_duplicates.SKETCH]
+    placed = spark.range(200).selectExpr("7L AS word", "id AS set", "id AS component", "100L AS n", "IF(id < 2, 100L, 80L) AS shared", *bits)
+    assert [tuple(r) for r in near_duplicates._apart(placed, 85).collect()] == [(0, 1)]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(70, 71), (5, 5)], "a long, b long")
     assert {tuple(r) for r in components(links).collect()} == {(i, 1) for i in range(1, 61)} | {(70, 70), (71, 70)}
