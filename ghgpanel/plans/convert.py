@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ghgpanel.config import EMISSION_FILE_PREFIX, EMISSIONS_FEED, INDICATOR_FILE_PREFIX, INDICATOR_MEASURES, INDICATORS_FEED, RAW_EMISSION_MEASURES
 from ghgpanel.functions import file_year
+from ghgpanel.llm.storage import new_folder
 from ghgpanel.plans.panels import raw_emission_rows_of, raw_indicator_rows_of
 from ghgpanel.sources.csv_files import raw_lines_from_files, read_folders
 from ghgpanel.sources.raw_files import header_lines, restrict_to
@@ -45,8 +46,12 @@ def convert_csv_files(spark: SparkSession, landing: str, out: str) -> DataFrame:
 
 
 def _store_years(rows: DataFrame, lines: DataFrame, measures: tuple[str, ...], out: str) -> list[str]:
-    """Write each file year to its folder, several at a time. Returns the folders."""
-    rows = rows.persist()
+    """Write each file year to its folder, several at a time. Returns the folders.
+
+    The rows are first stored by year, so that each year reads only its own."""
+    columns, by_year = rows.columns, new_folder(rows.sparkSession, "typed_rows")
+    rows.hint("rebalance", "file_year").write.partitionBy("file_year").parquet(by_year)
+    rows = rows.sparkSession.read.schema(rows.schema).parquet(by_year).select(columns)
     whole = (F.coalesce(F.bool_and((F.col(m) == F.floor(m)) & (F.abs(m) <= EXACT)), F.lit(False)).alias(m) for m in measures)
     # One row for each year.
     years = rows.groupBy("file_year").agg(*whole).collect()
@@ -64,6 +69,4 @@ def _store_years(rows: DataFrame, lines: DataFrame, measures: tuple[str, ...], o
         return folder
 
     with ThreadPoolExecutor(WRITERS) as pool:
-        folders = list(pool.map(write, years))
-    rows.unpersist()
-    return folders
+        return list(pool.map(write, years))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ghgpanel.config import OUTPUT_ROOT_CONF, checkpoint_root
+from ghgpanel.llm.storage import stored
 from ghgpanel.sources.raw_files import MAX_BROADCAST_FILES
 
 _COMPRESSED = r"\.(gz|bz2|zst|lz4|snappy|deflate)$"
@@ -37,14 +37,14 @@ def raw_lines_from_files(spark: SparkSession, root: str, glob: str = "*.csv*") -
     parent = root.rstrip("/").rsplit("/", 1)[0]
     path = F.regexp_replace(F.regexp_replace("_metadata.file_path", r"^.*?" + re.escape(parent) + "/", ""), _COMPRESSED, "")
     files = spark.read.text(root, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=glob)
-    lines = files.select(path.alias("path"), F.col("_metadata.file_block_start").alias("part"), F.monotonically_increasing_id().alias("id"), "value")
+    # Many small files are slow to open, so each is read once.
+    lines = stored(files.select(path.alias("path"), F.col("_metadata.file_block_start").alias("part"), F.monotonically_increasing_id().alias("id"), "value"), "file_lines")
 
     before = Window.partitionBy("path").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = lines.groupBy("path", "part").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("lines"))
     parts = parts.select("path", "part", (F.coalesce(F.sum("lines").over(before), F.lit(0)) - F.col("first") + 1).alias("shift"))
     # One row for each part of a file, counted once and kept.
-    checkpoint_root(spark, f"{spark.conf.get(OUTPUT_ROOT_CONF, None) or spark.conf.get('spark.sql.warehouse.dir')}/checkpoints")
-    parts = parts.checkpoint()
+    parts = stored(parts, "file_parts")
     parts = F.broadcast(parts) if parts.count() <= MAX_BROADCAST_FILES else parts
     return lines.join(parts, ["path", "part"]).select("path", (F.col("id") + F.col("shift")).cast("int").alias("line_no"), F.regexp_replace("value", r"\r$", "").alias("line"))
 
