@@ -32,8 +32,10 @@ BAND_RATIO = 1.5
 # Longs of the small sketch that rejects unlike candidates within a join.
 SKETCH_LONGS = 8
 SKETCH = [f"bits{i}" for i in range(SKETCH_LONGS)]
-# A word is crowded if more sets have it.
-CROWD = 100
+# A word is crowded if more sets have it. A set has a word for about every
+# (100 + percent) / (200 - 2 * percent) shingles, so from there on comparing the
+# sets of its words takes more steps than counting its shingles.
+CROWD = 10
 # Sets are sent to every executor up to this size, and joined by key beyond it.
 BROADCAST_BYTES = 16 << 20
 
@@ -90,16 +92,16 @@ def _own_shingles(members: DataFrame, texts: DataFrame, kinds: DataFrame, shingl
     has that no other of them has."""
     crowded = members.groupBy("word").count().where(F.col("count") > CROWD).select("word")
     chosen = members.join(crowded, "word").select("set").distinct()
-    elements = _sets_of(chosen, texts, kinds, shingle).select("set", F.explode("shingles").alias("element"))
+    elements = _texts_of(chosen.join(kinds, "set"), texts).mapInArrow(partial(_elements, shingle=shingle), "set long, element long")
     single = elements.groupBy("element").agg(F.min("set").alias("set"), F.max("set").alias("last"))
     counts = single.select("set", (F.col("set") == F.col("last")).cast("long").alias("own"))
     return counts.where("own = 1").groupBy("set").agg(F.sum("own").alias("own")).join(chosen, "set", "right").select("set", F.coalesce("own", F.lit(0)).alias("own"))
 
 
-def _sets_of(chosen: DataFrame, texts: DataFrame, kinds: DataFrame, shingle: int) -> DataFrame:
-    """Rows ``set, shingles`` for each ``set`` of ``chosen``, from one text each."""
-    ids = chosen.join(kinds, "set").select(F.col("least_id").alias("doc_id"))
-    return texts.join(ids, "doc_id").mapInArrow(partial(_shingles, shingle=shingle), "set long, shingles array<long>")
+def _texts_of(chosen: DataFrame, texts: DataFrame) -> DataFrame:
+    """One text for each row of ``chosen``. Their ids are stored first: while their
+    size is known to be small, the join does not shuffle all texts."""
+    return texts.join(stored(chosen.select(F.col("least_id").alias("doc_id")), "chosen_ids"), "doc_id")
 
 
 def _apart(placed: DataFrame, percent: int) -> DataFrame:
@@ -145,8 +147,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, kinds: DataFrame, shingle: int
         pairs = pairs.join(kinds.select(F.col("set").alias(side), F.col("n").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}")), side)
     near = _bits_apart("sketch_a", "sketch_b") * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)
     pairs = stored(pairs.where(near).select("a", "b"), "pairs")
-    needed = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct().join(kinds, "set").select("set", "n", F.col("least_id").alias("doc_id"))
-    sets = stored(texts.join(needed.select("doc_id"), "doc_id").mapInArrow(partial(_shingles, shingle=shingle), "set long, shingles array<long>"), "shingles")
+    needed = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct().join(kinds, "set")
+    sets = stored(_texts_of(needed, texts).mapInArrow(partial(_shingles, shingle=shingle), "set long, shingles array<long>"), "shingles")
     if (needed.agg(F.sum("n")).first()[0] or 0) * 8 <= BROADCAST_BYTES:
         sets = F.broadcast(sets)
     for side in "ab":
@@ -272,3 +274,10 @@ def _shingles(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.Re
         bounds = np.cumsum([0, *map(len, found)]).astype(np.int32)
         lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(found).view(np.int64)))
         yield pa.record_batch({"set": pa.array([_set_id(v) for v in found], pa.int64()), "shingles": lists})
+
+
+def _elements(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
+    for rows in slices(batches):
+        found = list(_documents(rows, shingle))
+        ids = np.repeat(np.array([_set_id(v) for v in found], np.int64), [len(v) for v in found])
+        yield pa.record_batch({"set": ids, "element": np.concatenate(found).view(np.int64)})

@@ -7,6 +7,7 @@ import os
 import random
 import re
 import zlib
+from functools import partial
 
 import pyarrow as pa
 import pytest
@@ -192,6 +193,14 @@ def test_near_duplicates_among_many_edited_copies(spark, monkeypatch):
     assert 1 < len(set(group)) < 60 and [r[2] for r in _rows(found, "doc_id", "n_shingles", "component_id")] == group
 
 
+def test_own_shingles_are_counted_from_a_dozen_edited_copies_on(spark):
+    texts = spark.createDataFrame([(i, f"one two three four five six edit{i}") for i in range(12)], "doc_id long, text string")
+    bits = ", ".join(f"{c} long" for c in near_duplicates.SKETCH)
+    sets = texts.mapInArrow(partial(near_duplicates._sets, shingle=5), f"doc_id long, set long, n_shingles long, sketch binary, {bits}").cache()
+    own = near_duplicates._own_shingles(sets.selectExpr("7L AS word", "set"), texts, sets.withColumnRenamed("doc_id", "least_id"), 5)
+    assert [r["own"] for r in own.collect()] == [1] * 12
+
+
 def test_sets_with_too_many_shingles_of_their_own_are_not_compared(spark):
     bits = [f"0L AS {c}" for c in near_duplicates.SKETCH]
     placed = spark.range(200).selectExpr("7L AS word", "id AS set", "id AS component", "100L AS n", "IF(id < 2, 100L, 80L) AS shared", *bits)
