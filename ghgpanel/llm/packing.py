@@ -84,9 +84,14 @@ def _encode(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> I
 def _document_counts(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
     encoder = word_encoder(tokenizer)
     counts = np.zeros(encoder.tokenizer.get_vocab_size(), np.int64)
+    last, places = np.zeros(len(counts), np.int64), np.arange(0)
     for rows in slices(batches, "ids"):
         for ids in _ids_of(rows, encoder.dtype):
-            counts[np.unique(ids)] += 1
+            # An id counts where it stands last in its document; nothing is sorted.
+            if len(ids) > len(places):
+                places = np.arange(2 * len(ids))
+            last[ids] = places[: len(ids)]
+            counts[ids[last[ids] == places[: len(ids)]]] += 1
     found = np.flatnonzero(counts)
     yield pa.record_batch({"id": found.astype(np.int32), "n": counts[found]})
 

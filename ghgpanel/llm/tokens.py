@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import lru_cache
 from itertools import repeat
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -57,7 +58,7 @@ class WordEncoder:
             some = units[at : at + ENCODED_AT_ONCE]
             starts = np.cumsum([0, *(len(u) + 1 for u in some)])
             found = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
-            begins = np.fromiter((a for a, _ in found.offsets), np.int64, len(found.ids))
+            begins = np.fromiter(map(itemgetter(0), found.offsets), np.int64, len(found))
             counts = np.diff(np.searchsorted(begins, starts))
             n, used = len(self.slots), self.offsets[len(self.slots)]
             self.offsets = _grown(self.offsets, n + len(some) + 1)

@@ -9,6 +9,7 @@ import re
 import zlib
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -95,6 +96,13 @@ def test_packing_places_every_id_once(docs, no_docs):
     assert packing.pack(no_docs, WORD_BPE, end_id=2).count() == 0
 
 
+def test_packing_counts_each_id_once_a_document():
+    texts = [[5, 5, 7], [], [7, 9, 7, 5, 5, 5, 5, 5], [9], [49_000, 5]]
+    rows = pa.record_batch({"ids": pa.array([np.array(t, "<u2").tobytes() for t in texts], pa.binary())})
+    (found,) = packing._document_counts(iter([rows]), WORD_BPE)
+    assert found.to_pydict() == {"id": [5, 7, 9, 49_000], "n": [3, 2, 2, 1]}
+
+
 def test_packing_brings_copies_together(spark):
     rng = random.Random(6)
     words = ["".join(rng.choices("abcdefghijklmnop", k=4)) for _ in range(3000)]
