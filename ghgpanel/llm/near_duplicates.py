@@ -33,8 +33,8 @@ BAND_RATIO = 1.5
 SKETCH_LONGS = 8
 SKETCH = [f"bits{i}" for i in range(SKETCH_LONGS)]
 # A word is crowded if more sets have it. A set has a word for about every
-# (100 + percent) / (200 - 2 * percent) shingles, so from there on comparing the
-# sets of its words takes more steps than counting its shingles.
+# (100 + percent) / (200 - 2 * percent) shingles, so from about twice as many sets
+# on, comparing them takes more steps than counting their shingles.
 CROWD = 10
 # Sets are sent to every executor up to this size, and joined by key beyond it.
 BROADCAST_BYTES = 16 << 20
