@@ -4,8 +4,10 @@ A text is its set of word n-grams. In a parity sketch every n-gram flips one
 bit, so two sketches differ in at most as many bits as the sets differ in
 elements. Sets that are alike enough to link differ in at most D elements for
 their size; a sketch cut into more than D words must then have a word in
-common with the other's (pigeonhole). Texts are joined on these words, within
-bands of similar set size, and candidates are verified on the sets themselves.
+common with the other's (pigeonhole). With some words to spare they have several
+in common, which tells them from unlike texts that only share frequent phrases.
+Texts are joined on these words, within bands of similar set size, and candidates
+are verified on the sets themselves.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from functools import cache, partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +34,8 @@ BAND_RATIO = 1.5
 # Longs of the small sketch that rejects unlike candidates within a join.
 SKETCH_LONGS = 8
 SKETCH = [f"bits{i}" for i in range(SKETCH_LONGS)]
+# Sets that link have more sketch words in common than this.
+COMMON_WORDS = 16
 # A word is crowded if more sets have it. A set has a word for about every
 # (100 + percent) / (200 - 2 * percent) shingles, so from about twice as many sets
 # on, comparing them takes more steps than counting their shingles.
@@ -55,9 +59,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle: int = SHIN
     sets = stored(texts.mapInArrow(partial(_sets, shingle=shingle), f"doc_id long, set long, n_shingles long, sketch binary, {columns}"), "shingle_sets")
     kinds = stored(sets.where("n_shingles > 0").groupBy("set").agg(F.min("doc_id").alias("least_id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"), *(F.first(c).alias(c) for c in SKETCH)), "set_kinds")
 
-    words = texts.mapInArrow(partial(_sketch_words, shingle=shingle, percent=percent), "word long, set long")
-    in_order = words.repartition("word").sortWithinPartitions("word", "set")
-    members = stored(in_order.mapInArrow(_shared_words, "word long, set long"), "shared_words")
+    members = _members(texts, shingle, percent)
 
     # First compare every set with two partners for each of its words, any one
     # and the one with the fewest shingles of its own, such as the text that
@@ -87,6 +89,23 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle: int = SHIN
     return rows.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), own).alias("component_id"))
 
 
+def _members(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Rows ``word, set``: the sketch words by which sets that may link find each
+    other.
+
+    Sets that link have more than ``COMMON_WORDS`` words in common. So each leaves
+    out as many, those that most sets have, and still shares the rarest one with
+    every partner. A set that shares only a few frequent phrases has none left.
+    """
+    words = texts.mapInArrow(partial(_sketch_words, shingle=shingle, percent=percent), "word long, set long")
+    in_order = words.repartition("word").sortWithinPartitions("word", "set")
+    shared = stored(in_order.mapInArrow(_shared_words, "word long, set long"), "shared_words")
+    counted = shared.join(shared.groupBy("word").agg(F.count(F.lit(1)).alias("sets")), "word")
+    place = F.row_number().over(Window.partitionBy("set").orderBy(F.desc("sets"), "word"))
+    rare = stored(counted.withColumn("place", place).where(F.col("place") > COMMON_WORDS).select("word", "set"), "rare_words")
+    return stored(rare.join(rare.groupBy("word").count().where("count > 1").select("word"), "word"), "members")
+
+
 def _own_shingles(members: DataFrame, texts: DataFrame, kinds: DataFrame, shingle: int) -> DataFrame:
     """Rows ``set, own`` for the sets of crowded words: how many shingles a set
     has that no other of them has."""
@@ -224,12 +243,13 @@ def _band_floor(band: int) -> int:
 def _word_counts(band: int, percent: int) -> tuple[int, int]:
     """How many elements two sets that link within a band differ in at most, and
     how many sketch words it has beyond those that the pigeonhole needs: enough
-    that even the band's smallest sets fill more words than they may differ in."""
+    that even the band's smallest sets fill more words than they may differ in.
+    Both are 0 where only equal sets link."""
     differ = 2 * (_band_floor(band + 1) - 1) * (100 - percent) // (100 + percent)
     if not differ:
         return 0, 0
     least = max(1, _band_floor(band) * percent // 100)
-    for spare in range(1 << 30):
+    for spare in range(COMMON_WORDS, 1 << 30):
         words = differ + 1 + spare
         empty = np.exp(-least / words)
         spread = np.sqrt(max(0.0, words * empty * (1 - (1 + least / words) * empty)))
@@ -245,8 +265,9 @@ def _sketch_words(batches: Iterator[pa.RecordBatch], shingle: int, percent: int)
     stand for it, and a shingle's hash is the code of the bit it flips. Words
     with no bit set are common to many texts, so a band has spare words beyond
     those that the pigeonhole needs. Sets that link then share more words than
-    there are spare ones, and if all leave out as many, the last ones in a common
-    order, they still share another. Words with no bit set come last in it.
+    there are spare ones. If all leave out the last ones in a common order, all
+    spare words but ``COMMON_WORDS``, they still share more than that number.
+    Words with no bit set come last in the order.
     """
     for rows in slices(batches):
         keys, sets, counts = [], [], []
@@ -258,11 +279,13 @@ def _sketch_words(batches: Iterator[pa.RecordBatch], shingle: int, percent: int)
             own = [band, band + 1] if n * 100 >= _band_floor(band + 1) * percent else [band]
             for b in own:
                 differ, spare = _word_counts(b, percent)
+                if not differ:
+                    continue
                 words = np.zeros(differ + 1 + spare, np.uint64)
                 np.bitwise_xor.at(words, (values % np.uint64(len(words))).view(np.int64), values)
                 key = mixed(words ^ mixed(np.arange(len(words), dtype=np.uint64) + np.uint64(b << 40)))
-                keys.append(key[np.lexsort((key, words == 0))][: differ + 1])
-                counts.append(differ + 1)
+                keys.append(key[np.lexsort((key, words == 0))][: differ + 1 + COMMON_WORDS])
+                counts.append(differ + 1 + COMMON_WORDS)
                 sets.append(_set_id(values))
         if keys:
             yield pa.record_batch({"word": np.concatenate(keys).view(np.int64), "set": np.repeat(np.array(sets, np.int64), counts)})

@@ -182,6 +182,16 @@ def test_near_duplicates(docs, no_docs):
     assert near_duplicates.near_duplicates(no_docs).count() == 0
 
 
+def test_frequent_phrases_alone_bring_no_texts_together(spark):
+    phrases = " ".join(f"common{i}" for i in range(12))
+    texts = [" ".join([phrases, *(f"t{i}w{j}" for j in range(300))]) for i in range(60)]
+    texts.append(f"{texts[0]} end")
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    members = near_duplicates._members(rows, 5, 80)
+    assert members.select("set").distinct().count() == 2
+    assert members.groupBy("word").count().where("count <> 2").isEmpty()
+
+
 def test_near_duplicates_among_many_edited_copies(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "CROWD", 3)
     rng = random.Random(5)
