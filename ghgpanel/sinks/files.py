@@ -17,13 +17,18 @@ from pyspark.sql import functions as F
 # is read as a whole; each holds one run and year of a panel, which is small.
 CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+# How partitions are written to a local or mounted folder; other file systems
+# ignore this. The default class starts processes to set the permissions of each
+# file and of a checksum file beside it, which takes longer than writing a small file.
+LOCAL_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str] = ("year",), fmt: str = "parquet", **options: str) -> None:
     """Replace the partitions present in ``df`` under ``path``; keep others."""
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .options(**options)
+        .options(**LOCAL_FILES, **options)
         .partitionBy(*partition_by)
         .format(fmt)
         .save(path)
@@ -63,20 +68,28 @@ def is_one_of(column: Column, values: list) -> Column:
     return known | column.isNull() if None in values else known
 
 
+def write_small_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet", **options: str) -> None:
+    """Write many small partitions, such as those of extraction runs, as one
+    file each.
+
+    All partitions with one value of the first column are written by one task,
+    so that their common folder is made and moved into place once. The explicit
+    task count keeps the writes parallel: adaptive execution would otherwise
+    merge a small shuffle into a single writing task.
+    """
+    tasks = df.sparkSession.sparkContext.defaultParallelism
+    write_partitions(df.repartition(tasks, partition_by[0]), path, partition_by, fmt, **options)
+
+
 def write_csv_partitions(df: DataFrame, path: str, partition_by: Sequence[str], header_names: dict[str, str] | None = None) -> None:
     """Write raw CSV files, one folder per partition value, with a header.
 
     ``header_names`` renames columns for the header (e.g. normalised names
-    back to indicator codes). Each partition value is written by one task so
-    that it holds one file; a partition is one run and year of a wide panel
-    (one row per country), which keeps that task small. The explicit task
-    count keeps the writes parallel: adaptive execution would otherwise
-    merge a small shuffle into a single writing task.
+    back to indicator codes). Each partition value holds one file; it is one
+    run and year of a wide panel (one row per country), which is small.
     """
     out = df.withColumnsRenamed(header_names) if header_names else df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    out = out.repartition(slots, *[F.col(c) for c in partition_by])
-    write_partitions(out, path, partition_by, fmt="csv", **CSV_OPTIONS)
+    write_small_partitions(out, path, partition_by, fmt="csv", **CSV_OPTIONS)
 
 
 def write_clustered_years(df: DataFrame, path: str, cluster_by: Sequence[str]) -> None:

@@ -72,6 +72,17 @@ def test_own_raw_csv_files_are_read_with_their_year(spark, scratch):
     assert {tuple(r) for r in found.select("country", "file_year", "a_v").collect()} == {("AAA", 2019, "1.0"), ("BBB", 2020, "2.0")}
 
 
+def test_each_run_and_year_is_one_file_without_a_checksum_file(spark, scratch):
+    panel = spark.range(40).selectExpr("id % 4 AS run_id", "int(2000 + id % 8) AS year", "string(id) AS country").repartition(5)
+    for _ in range(2):  # a second run replaces the files
+        write_csv_partitions(panel, f"{scratch}/raw", ["run_id", "year"])
+        folders = sorted(Path(scratch, "raw").glob("run_id=*/year=*"))
+        assert len(folders) == 8
+        for folder in folders:
+            (file,) = folder.iterdir()
+            assert file.suffix == ".csv" and len(file.read_text().splitlines()) == 6
+
+
 def test_every_page_is_fetched(spark, scratch):
     log = Path(scratch) / "log"
     log.mkdir()
