@@ -14,7 +14,7 @@ from ghgpanel.operators.clean import coerce_numeric, normalize_columns
 from ghgpanel.operators.combine import join_panels
 from ghgpanel.operators.reshape import with_total_emissions
 from ghgpanel.plans.feeds import emission_panel_per_run, failed_calls, indicator_panel_per_run
-from ghgpanel.sinks.files import CSV_OPTIONS, distinct_values, is_one_of, publish_years, write_csv_partitions, write_partitions
+from ghgpanel.sinks.files import CSV_OPTIONS, distinct_values, is_one_of, publish_years, write_csv_partitions, write_partitions, write_small_partitions
 from ghgpanel.sources.raw_files import emission_cells, header_lines, restrict_to
 from ghgpanel.sources.tables import read_table
 
@@ -34,7 +34,7 @@ def newest_run_rows(panel: DataFrame, calls: DataFrame) -> DataFrame:
 def _through_csv(panel: DataFrame, responses: DataFrame, endpoint: str, headers: dict[str, str], root: str) -> DataFrame:
     """Write one feed's newest rows as a raw CSV per year, set its failed calls
     aside, then type what the files hold and publish it by year."""
-    write_partitions(failed_calls(responses, endpoint), f"{root}/rejects", ["run_id"])
+    write_small_partitions(failed_calls(responses, endpoint), f"{root}/rejects", ["run_id"])
     panel = panel.filter(F.col("year").isNotNull()).persist()
     rows = newest_run_rows(panel, responses.filter(F.col("endpoint") == endpoint)).select("country", *headers, "year")
     write_csv_partitions(rows, f"{root}/raw", ["year"], headers)
